@@ -1,0 +1,24 @@
+"""Broadcasting only what is proven small.
+
+A broadcast copies a table to every executor, so it is only safe for a table
+whose size is bounded.  :func:`broadcast_if_small` counts the rows first (for
+master data read from Parquet this is answered from file footers) and hints a
+broadcast only under the bound; above it the join is left to the planner,
+which shuffles both sides and, with adaptive execution, splits skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a dimension that may be copied to every executor (about 100 MB for
+# the narrow master tables of the warehouse).
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
