@@ -167,7 +167,7 @@ def partition_checksums(spark: SparkSession, root: str) -> DataFrame:
 
 def conflicting_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Keys whose copies disagree, with the file whose line is kept."""
-    return dedup.conflicting_duplicates(_plan(spark, root).union(distinct=False))
+    return dedup.conflicting_duplicates(_plan(spark, root).union())
 
 
 def resend_file_diff(spark: SparkSession, root: str) -> DataFrame:
