@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
     session = builder(
         "local[8]",
         app_name="tillhouse-tests",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.ui.enabled": "false"},
+        conf={"spark.sql.shuffle.partitions": "8", "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"},
     ).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):

@@ -40,11 +40,17 @@ def _plan(spark: SparkSession, root: str) -> LoadPlan:
     return LoadPlan(_landing(spark, root))
 
 
-def _lines(spark: SparkSession, root: str) -> DataFrame:
-    """Deduplicated lake lines of a load, computed without writing."""
+def _load_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated lines of a load, computed from the landing tables without writing."""
     return ingest.lake_lines(_plan(spark, root))
 
 
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lake lines as reports see them: the published lake, with its path columns."""
+    path, _ = loaded_lake(spark, root)
+    return lake.read_lake(spark, path)
+
+
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
@@ -157,12 +163,12 @@ def dedup_keep_first(spark: SparkSession, root: str) -> DataFrame:
 
 def dataset_checksum(spark: SparkSession, root: str) -> DataFrame:
     """Order-independent fingerprint of the deduplicated lines."""
-    return lake.dataset_checksum(_lines(spark, root))
+    return lake.dataset_checksum(_load_lines(spark, root))
 
 
 def partition_checksums(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every lake partition."""
-    return lake.partition_checksums(_lines(spark, root))
+    return lake.partition_checksums(_load_lines(spark, root))
 
 
 def conflicting_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -182,12 +188,12 @@ def reused_bill_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 def canonical_order(spark: SparkSession, root: str) -> DataFrame:
     """Position of each line in its partition file."""
-    return lake.canonical_order(_lines(spark, root))
+    return lake.canonical_order(_load_lines(spark, root))
 
 
 def partition_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Lines per lake partition."""
-    return lake.partition_row_counts(_lines(spark, root))
+    return lake.partition_row_counts(_load_lines(spark, root))
 
 
 # --- lake ------------------------------------------------------------------
@@ -202,7 +208,7 @@ def ingest_sales_lake(spark: SparkSession, root: str) -> DataFrame:
 def write_lake(spark: SparkSession, root: str) -> DataFrame:
     """Write the deduplicated lines as a fresh lake; rows and files per partition."""
     path = new_work_path(spark, "lake")
-    lines = _lines(spark, root).checkpoint(eager=True)
+    lines = _load_lines(spark, root).checkpoint(eager=True)
     lake.write_lake(lines, path)
     return lake.written_partitions(spark, path)
 

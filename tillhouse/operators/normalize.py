@@ -18,10 +18,13 @@ Only the names of rejected files are aggregated; lines stay distributed.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizing import DEFAULT_BROADCAST_ROWS
+
 from tillhouse.schema import UNION_COLUMNS
 from tillhouse.sources.landing import Landing, file_manifest, with_name_metadata
 from tillhouse.sources.store_files import (
@@ -45,31 +48,66 @@ def csv_data_lines(landing: Landing, distinct: bool = True) -> DataFrame:
 
 @dataclass(frozen=True)
 class LoadPlan:
-    """Everything a load derives from a landing folder, as lazy DataFrames."""
+    """Everything a load derives from a landing folder, as lazy DataFrames.
+
+    ``checks``, when given, is a materialised :meth:`file_checks` result that
+    later steps reuse instead of validating the files again.
+    """
 
     landing: Landing
     zone: str = "UTC"
+    checks: DataFrame | None = None
+
+    def with_checks(self, checks: DataFrame) -> "LoadPlan":
+        return LoadPlan(self.landing, self.zone, checks)
 
     def manifest(self) -> DataFrame:
         return file_manifest(self.landing.files)
 
+    @cached_property
+    def file_tables_are_small(self) -> bool:
+        """Whether per-file tables may be broadcast.
+
+        Every per-file table (layouts, checks, accepted files) has at most one
+        row per listed file, so the listing's row count bounds them all.
+        """
+        return self.manifest().limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
+
+    def per_file(self, df: DataFrame) -> DataFrame:
+        """``df``, a table with at most one row per listed file, hinted for broadcast when small.
+
+        Line-level data is then never the side Spark copies, whatever the
+        size estimates of the inputs say.
+        """
+        return F.broadcast(df) if self.file_tables_are_small else df
+
     def layouts(self) -> DataFrame:
         return csv_layouts(self.landing.lines)
 
     def parsed_csv(self, distinct: bool = True) -> DataFrame:
-        return parse_csv_lines(csv_data_lines(self.landing, distinct), self.layouts(), self.zone)
+        return parse_csv_lines(csv_data_lines(self.landing, distinct), self.per_file(self.layouts()), self.zone)
 
     def parsed_parquet(self) -> DataFrame:
         return parse_parquet_records(self.landing.records, self.zone)
 
     def files_with_bad_values(self) -> DataFrame:
-        """Names of files holding at least one bad line or row."""
-        csv_bad = self.parsed_csv(distinct=False).where("bad_value").select("file_name")
-        pq_bad = self.parsed_parquet().where("bad_value").select("file_name")
-        return csv_bad.unionByName(pq_bad).distinct().withColumn("has_bad_value", F.lit(True))
+        """Names of files holding at least one bad line or row.
+
+        An aggregation per file (combined map-side, so a huge file costs one
+        row per task) rather than a filter on the flag: a filter would be
+        pushed below the projection and re-run the field split once per
+        referenced field.
+        """
+        flags = self.parsed_csv(distinct=False).select("file_name", "bad_value").unionByName(
+            self.parsed_parquet().select("file_name", "bad_value")
+        )
+        per_file = flags.groupBy("file_name").agg(F.max("bad_value").alias("has_bad_value"))
+        return per_file.where(F.col("has_bad_value"))
 
     def file_checks(self) -> DataFrame:
         """One row per manifest file with its name metadata, layout and reject reason."""
+        if self.checks is not None:
+            return self.checks
         checked = (
             with_name_metadata(self.manifest())
             .join(self.layouts(), "file_name", "left")
@@ -115,7 +153,9 @@ class LoadPlan:
             files = accepted.where(F.col("format") == "csv")
             if dialects is not None:
                 files = files.where(F.col("dialect").isin(*dialects))
-            csv = self.parsed_csv(distinct).join(files.select("file_name", "store_id", "business_date"), "file_name")
+            csv = self.parsed_csv(distinct).join(
+                self.per_file(files.select("file_name", "store_id", "business_date")), "file_name"
+            )
             parts.append(
                 csv.select(
                     "store_id",
@@ -134,7 +174,7 @@ class LoadPlan:
             )
         if "parquet" in formats:
             files = accepted.where(F.col("format") == "parquet").select("file_name", "store_id", "business_date")
-            pq = self.parsed_parquet().join(files, "file_name")
+            pq = self.parsed_parquet().join(self.per_file(files), "file_name")
             parts.append(
                 pq.select(
                     "store_id",

@@ -79,12 +79,9 @@ def line_type_counts(landing: Landing, rename_aliases: bool = False) -> DataFram
         .join(usable, "file_name")
     )
     value = field_at(split_fields(F.col("text"), F.col("separator")), F.col("pos_line_type"))
-    return (
-        lines.select(value.alias("line_type"))
-        .where(F.col("line_type").isNotNull())
-        .groupBy("line_type")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
+    # Null values are dropped after grouping so the split runs once per line.
+    counts = lines.select(value.alias("line_type")).groupBy("line_type").agg(F.count(F.lit(1)).alias("lines"))
+    return counts.where(F.col("line_type").isNotNull())
 
 
 def late_drops(files: DataFrame, max_days: int = 2) -> DataFrame:

@@ -73,11 +73,11 @@ def union_row_count(plan: LoadPlan) -> DataFrame:
     csv_rows = (
         plan.landing.lines.where(F.col("line_index") >= 1)
         .select("file_name", "line_index")
-        .join(csv_files, "file_name", "left_semi")
+        .join(plan.per_file(csv_files), "file_name", "left_semi")
         .distinct()
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    pq_rows = plan.landing.records.join(pq_files, "file_name", "left_semi").agg(F.count(F.lit(1)).alias("n"))
+    pq_rows = plan.landing.records.join(plan.per_file(pq_files), "file_name", "left_semi").agg(F.count(F.lit(1)).alias("n"))
     return csv_rows.unionByName(pq_rows).agg(F.sum("n").cast("bigint").alias("rows_before"))
 
 
@@ -104,12 +104,13 @@ def ingest_sales_lake(
     """
     plan = LoadPlan(landing, zone)
     require_files(plan.manifest())
-    checks = plan.file_checks().select("file_name", "reason").checkpoint(eager=True)
+    checks = plan.file_checks().checkpoint(eager=True)
+    plan = plan.with_checks(checks)
     counts = checks.agg(
         F.count(F.lit(1)).alias("found"), F.count_if(F.col("reason").isNotNull()).alias("rejected")
     ).first()
     files_found, files_rejected = int(counts["found"]), int(counts["rejected"])
-    rejected = checks.where(F.col("reason").isNotNull())
+    rejected = checks.where(F.col("reason").isNotNull()).select("file_name", "reason")
     if strict and files_rejected:
         sample = ", ".join(f"{r.file_name} ({r.reason})" for r in rejected.orderBy("file_name").limit(10).collect())
         raise RejectedFilesError(f"{files_rejected} landed files break the rules, e.g. {sample}")
@@ -178,7 +179,8 @@ def merge_new_drops(
     touched.  Rejected new files are skipped and returned.
     """
     plan = LoadPlan(new_files, zone)
-    rejected = plan.rejected().checkpoint(eager=True)
+    plan = plan.with_checks(plan.file_checks().checkpoint(eager=True))
+    rejected = plan.rejected()
     incoming = keep_first(plan.union(distinct=False)).select(*LAKE_COLUMNS)
     lake = read_lake(spark, lake_root)
     existing = lake.select(*LAKE_COLUMNS)
