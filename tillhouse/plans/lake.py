@@ -11,9 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillhouse.functions.fingerprint import checksum_aggregates, checksum_text, piece_columns
-from tillhouse.schema import BUSINESS_COLUMNS, LAKE_COLUMNS, PARTITION_COLUMNS
+from tillhouse.schema import BUSINESS_COLUMNS, LAKE_COLUMNS, PARTITION_COLUMNS, UNION_SCHEMA
+
+# Schema of a lake scan: the ten stored columns, then the path columns.
+LAKE_READ_SCHEMA = T.StructType(
+    [f for f in UNION_SCHEMA.fields if f.name in LAKE_COLUMNS]
+    + [
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("store", T.StringType()),
+    ]
+)
 
 CANONICAL_ORDER = ["store_id", "business_date", "bill_no", "line_no"]
 
@@ -77,23 +88,12 @@ def read_lake(spark: SparkSession, root: str) -> DataFrame:
     ``spark.hadoop.fs.s3a.*`` settings (endpoint, path-style access, TLS) on
     the session.
     """
-    df = spark.read.option("basePath", root).parquet(root)
-    return df.select(
-        *LAKE_COLUMNS,
-        F.col("year").cast("int").alias("year"),
-        F.col("month").cast("int").alias("month"),
-        F.col("store").cast("string").alias("store"),
-    )
+    return spark.read.schema(LAKE_READ_SCHEMA).option("basePath", root).parquet(root)
 
 
 def written_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Rows and files of every partition of a written lake."""
-    lake = spark.read.option("basePath", root).parquet(root)
-    return lake.groupBy(
-        F.col("year").cast("int").alias("year"),
-        F.col("month").cast("int").alias("month"),
-        F.col("store").cast("string").alias("store"),
-    ).agg(
+    return read_lake(spark, root).groupBy(*PARTITION_COLUMNS).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.col("_metadata.file_path")).alias("files"),
     )
