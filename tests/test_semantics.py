@@ -239,3 +239,44 @@ def test_file_audit_with_and_without_alias_renaming(spark):
     renamed = {r.file_name: r.status for r in audit.file_audit(landing, rename_aliases=True).collect()}
     assert renamed["SALES_S06_20240101_T0001.csv"] == "ok"
     assert audit.line_type_counts(landing, rename_aliases=True).collect()[0].asDict() == {"line_type": "SALE", "lines": 1}
+
+
+def test_reading_a_real_landing_folder(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tillhouse.sources.folder import read_landing_folder
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "SALES_S01_20240101_T0001.csv").write_bytes(
+        (BOM + STANDARD_HEADER + "\r\nB1,1,P7,2,49.50,SALE,2024-01-01 10:00:00\r\nB1,2,P8,1,5.00,SALE,2024-01-01 10:00:01\r\n").encode()
+    )
+    (folder / "SALES_S06_20240101_T0001.csv").write_text(SEMICOLON_HEADER + "\nB1;1;P7;2;49.50;SALE;01-01-2024 10:00:00")
+    (folder / "notes_T01.txt").write_text("till drawer short by 40\n")
+    pq.write_table(
+        pa.table(
+            {
+                "bill_no": ["B1"],
+                "line_no": pa.array([1], pa.int64()),
+                "product_code": ["P7"],
+                "qty": [2.0],
+                "unit_price": [49.5],
+                "line_type": ["SALE"],
+                "ts_epoch": pa.array([1704103200], pa.int64()),
+                "ts_text": pa.array([None], pa.string()),
+            }
+        ),
+        folder / "SALES_S13_20240101_T0001.parquet",
+    )
+    landing = read_landing_folder(spark, str(folder))
+    assert landing.files.count() == 4
+    plan = LoadPlan(landing)
+    assert plan.rejected().count() == 0
+    rows = rows_by(plan.union(), "store_id", "source_row", "ts")
+    assert rows == [
+        ("S01", 1, dt.datetime(2024, 1, 1, 10, 0)),
+        ("S01", 2, dt.datetime(2024, 1, 1, 10, 0, 1)),
+        ("S06", 1, dt.datetime(2024, 1, 1, 10, 0)),
+        ("S13", 1, dt.datetime(2024, 1, 1, 10, 0)),
+    ]

@@ -152,8 +152,24 @@ def first_n(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
 
 
 def duplicate_count(spark: SparkSession, root: str) -> DataFrame:
-    """Rows, distinct keys and resent rows of the union."""
-    return dedup.duplicate_count(_plan(spark, root).union())
+    """Rows, distinct keys and resent rows of the union.
+
+    Copies of a landed line share its key, so keys are counted over the
+    union without removing copies, and rows from line positions; no line
+    text is shuffled.
+    """
+    plan = _plan(spark, root)
+    rows = ingest.union_row_count(plan).select(F.lit(1).alias("_one"), F.col("rows_before").alias("rows"))
+    keys = (
+        plan.union(distinct=False)
+        .groupBy("store_id", "bill_no", "line_no")
+        .agg(F.lit(1).alias("_k"))
+        .agg(F.count(F.lit(1)).alias("distinct_keys"))
+        .withColumn("_one", F.lit(1))
+    )
+    return rows.join(keys, "_one").select(
+        "rows", "distinct_keys", (F.col("rows") - F.col("distinct_keys")).alias("duplicates")
+    )
 
 
 def dedup_keep_first(spark: SparkSession, root: str) -> DataFrame:

@@ -29,9 +29,12 @@ def _profile(landing: Landing, rename_aliases: bool) -> tuple[DataFrame, DataFra
         .join(layouts.select("file_name", "separator"), "file_name")
         .select("file_name", "line_index", F.size(split_raw_by(F.col("text"), F.col("separator"))).alias("width"))
     )
-    # Distinct positions first so copies of a line count once; both steps combine map-side.
-    per_line = data.groupBy("file_name", "line_index").agg(F.max("width").alias("width"))
-    per_file = per_line.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"), F.max("width").alias("widest"))
+    # A line table holds every line position of a file and copies repeat a
+    # position, so the largest index counts the data lines; one partial
+    # aggregation per file.
+    per_file = data.groupBy("file_name").agg(
+        F.max("line_index").cast("bigint").alias("rows"), F.max("width").alias("widest")
+    )
     prof = files.join(layouts, "file_name", "left").join(per_file, "file_name", "left")
     unreadable = F.col("header_width").isNull() | (F.coalesce(F.col("widest"), F.lit(0)) > F.col("header_width"))
     status = (
@@ -48,7 +51,7 @@ def file_audit(landing: Landing, rename_aliases: bool = False) -> DataFrame:
 
     A file is unreadable when it has no header line or a data line has more
     fields than its header; then its row count is NULL.  Without
-    ``rename_aliases`` (the original profiler's behaviour) a semicolon file's
+    ``rename_aliases`` (a plain profile of the headers as written) a semicolon file's
     ``type`` column does not count as a line type column.
     """
     return _profile(landing, rename_aliases)[0]

@@ -65,7 +65,10 @@ def lake_lines(plan: LoadPlan) -> DataFrame:
 def union_row_count(plan: LoadPlan) -> DataFrame:
     """Number of normalised lines of the accepted files, copies counted once.
 
-    Counted from line positions only, without parsing the lines again.
+    A line table holds every line position of a file (copies only repeat a
+    position), so a CSV file's data lines number its largest line index.
+    Counted from line positions only: one partial aggregation per file, no
+    parsing and no shuffle of line pairs.
     """
     accepted = plan.accepted()
     csv_files = accepted.where(F.col("format") == "csv").select("file_name")
@@ -74,11 +77,15 @@ def union_row_count(plan: LoadPlan) -> DataFrame:
         plan.landing.lines.where(F.col("line_index") >= 1)
         .select("file_name", "line_index")
         .join(plan.per_file(csv_files), "file_name", "left_semi")
-        .distinct()
-        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("file_name")
+        .agg(F.max("line_index").cast("bigint").alias("n"))
+    )
+    pq_rows = plan.landing.records.join(plan.per_file(pq_files), "file_name", "left_semi").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return csv_rows.select("n").unionByName(pq_rows).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows_before")
     )
-    pq_rows = plan.landing.records.join(plan.per_file(pq_files), "file_name", "left_semi").agg(F.count(F.lit(1)).alias("n"))
-    return csv_rows.unionByName(pq_rows).agg(F.sum("n").cast("bigint").alias("rows_before"))
 
 
 @dataclass
@@ -115,14 +122,17 @@ def ingest_sales_lake(
         sample = ", ".join(f"{r.file_name} ({r.reason})" for r in rejected.orderBy("file_name").limit(10).collect())
         raise RejectedFilesError(f"{files_rejected} landed files break the rules, e.g. {sample}")
 
-    lines = lake_lines(plan).checkpoint(eager=True)
-    rows_before = union_row_count(plan).first()["rows_before"] or 0
-    stats = lines.agg(*checksum_aggregates(BUSINESS_COLUMNS)).select("rows", checksum_text().alias("checksum")).first()
-    partitions = with_partition_columns(lines).select(*PARTITION_COLUMNS).distinct().count()
-
-    write_lake(lines, lake_root)
+    # Validation is materialised above and parsing cannot fail, so the lake is
+    # written straight from the plan; the summary is read back from the
+    # written lake, which also cuts the lineage for later readers.
+    write_lake(lake_lines(plan), lake_root)
+    lines = read_lake(spark, lake_root)
     quarantine = quarantine_root or f"{lake_root.rstrip('/')}_rejected"
     rejected.write.mode("overwrite").parquet(quarantine)
+    rows_before = union_row_count(plan).first()["rows_before"] or 0
+    stats = lines.agg(*checksum_aggregates(BUSINESS_COLUMNS)).select("rows", checksum_text().alias("checksum")).first()
+    # Partition columns come from the paths, so this reads no column data.
+    partitions = lines.select(*PARTITION_COLUMNS).distinct().count()
 
     rows_after = int(stats["rows"])
     summary = spark.createDataFrame(
@@ -140,7 +150,7 @@ def ingest_sales_lake(
         ],
         LOAD_SUMMARY_SCHEMA,
     )
-    return LoadResult(summary=summary, rejected=spark.read.parquet(quarantine), lines=lines)
+    return LoadResult(summary=summary, rejected=spark.read.parquet(quarantine), lines=lines.select(*LAKE_COLUMNS))
 
 
 def _before(modified_at: str | dt.datetime) -> F.Column:

@@ -9,7 +9,7 @@ so partitions absent from the new data disappear.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,17 +46,39 @@ def canonical_sort_columns() -> list[Column]:
     return [F.asc_nulls_last(c) for c in CANONICAL_ORDER]
 
 
-def canonical_order(lines: DataFrame) -> DataFrame:
+def canonical_order(lines: DataFrame, max_offset_rows: int = 1_000_000) -> DataFrame:
     """Position of each line inside its partition file, 1-based, in canonical order.
 
-    A window per partition: a partition is written as one sorted file anyway,
-    so ranking it needs no more than that write does.
+    Ranked without sending a whole partition to one task: the lines are
+    range-partitioned on the full sort key (a store-month holding a third of
+    all rows is split over many tasks) and sorted within each task; a line's
+    position is its index inside its task plus the number of lines of the
+    same store-month in earlier tasks.  Those offsets come from a small table
+    of per-task counts, one row per task and store-month it holds, which is
+    broadcast when its size is within ``max_offset_rows``.  Keys are unique
+    after deduplication, so the order, and with it every position, is total.
     """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*PARTITION_COLUMNS).orderBy(*canonical_sort_columns())
-    return with_partition_columns(lines).select(
-        *PARTITION_COLUMNS, "store_id", "bill_no", "line_no", F.row_number().over(w).cast("int").alias("position")
+    keyed = with_partition_columns(lines).select(*PARTITION_COLUMNS, "store_id", "business_date", "bill_no", "line_no")
+    order = [*PARTITION_COLUMNS, *canonical_sort_columns()]
+    # Task ids and sequence numbers are stored (reliable checkpoint of the
+    # narrow key columns) so that the counts and the lines see the same values.
+    ranged = (
+        keyed.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_task", F.spark_partition_id())
+        .withColumn("_seq", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    per_task = ranged.groupBy("_task", *PARTITION_COLUMNS).agg(
+        F.min("_seq").alias("_first_seq"), F.count(F.lit(1)).alias("_n")
+    )
+    w = Window.partitionBy(*PARTITION_COLUMNS).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_task.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    if offsets.limit(max_offset_rows + 1).count() <= max_offset_rows:
+        offsets = F.broadcast(offsets)
+    position = F.col("_before") + (F.col("_seq") - F.col("_first_seq")) + 1
+    return ranged.join(offsets, ["_task", *PARTITION_COLUMNS]).select(
+        *PARTITION_COLUMNS, "store_id", "bill_no", "line_no", position.cast("int").alias("position")
     )
 
 
