@@ -35,6 +35,19 @@ from tillhouse.sources.store_files import (
 )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the cluster when its scan yields fewer tasks than cores.
+
+    Parsing is CPU-bound and a scan cannot split a Parquet row group, so a few
+    large row groups would leave most cores idle.  Large inputs already have
+    more splits than cores and are left as they are (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(2 * cores)
+    return df
+
+
 def csv_data_lines(landing: Landing, distinct: bool = True) -> DataFrame:
     """Data lines (after the header) of the landed files.
 
@@ -43,7 +56,7 @@ def csv_data_lines(landing: Landing, distinct: bool = True) -> DataFrame:
     a "has any" test) can skip that shuffle.
     """
     data = landing.lines.where(F.col("line_index") >= 1).select("file_name", "line_index", "text")
-    return data.distinct() if distinct else data
+    return data.distinct() if distinct else spread(data)
 
 
 @dataclass(frozen=True)

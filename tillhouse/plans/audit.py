@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.fields import field_at, split_fields, split_raw_by
+from tillhouse.functions.fields import raw_field_at, split_raw_by
 from tillhouse.operators.sizing import broadcast_if_small
 from tillhouse.operators.temporal import effective_price_join, product_version_join
 from tillhouse.sources.landing import Landing, file_manifest, with_name_metadata
@@ -81,7 +81,7 @@ def line_type_counts(landing: Landing, rename_aliases: bool = False) -> DataFram
         .distinct()
         .join(usable, "file_name")
     )
-    value = field_at(split_fields(F.col("text"), F.col("separator")), F.col("pos_line_type"))
+    value = raw_field_at(split_raw_by(F.col("text"), F.col("separator")), F.col("pos_line_type"))
     # Null values are dropped after grouping so the split runs once per line.
     counts = lines.select(value.alias("line_type")).groupBy("line_type").agg(F.count(F.lit(1)).alias("lines"))
     return counts.where(F.col("line_type").isNotNull())
