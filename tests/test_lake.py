@@ -135,3 +135,12 @@ def test_checksum_laws(spark):
     from tillhouse.functions.fingerprint import row_digest
 
     assert a.select(row_digest(["x", "y"])).first()[0] != b.select(row_digest(["x", "y"])).first()[0]
+
+
+def test_never_replaces_a_folder_it_did_not_write(spark, tmp_path):
+    foreign = tmp_path / "not_a_lake"
+    foreign.mkdir()
+    (foreign / "keep.txt").write_text("made up for the test")
+    with pytest.raises(lake.NotALakeError):
+        ingest.ingest_sales_lake(spark, small_landing(spark), str(foreign))
+    assert (foreign / "keep.txt").read_text() == "made up for the test"

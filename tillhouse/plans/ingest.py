@@ -31,7 +31,14 @@ from pyspark.sql import types as T
 from tillhouse.functions.fingerprint import checksum_aggregates, checksum_text
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.normalize import LoadPlan
-from tillhouse.plans.lake import partition_checksums, read_lake, with_partition_columns, write_lake
+from tillhouse.plans.lake import (
+    check_replaceable,
+    mark_written,
+    partition_checksums,
+    read_lake,
+    with_partition_columns,
+    write_lake,
+)
 from tillhouse.schema import BUSINESS_COLUMNS, LAKE_COLUMNS, LINE_KEY, PARTITION_COLUMNS
 from tillhouse.sources.landing import Landing, require_files
 
@@ -125,10 +132,12 @@ def ingest_sales_lake(
     # Validation is materialised above and parsing cannot fail, so the lake is
     # written straight from the plan; the summary is read back from the
     # written lake, which also cuts the lineage for later readers.
+    quarantine = quarantine_root or f"{lake_root.rstrip('/')}_rejected"
+    check_replaceable(spark, quarantine)
     write_lake(lake_lines(plan), lake_root)
     lines = read_lake(spark, lake_root)
-    quarantine = quarantine_root or f"{lake_root.rstrip('/')}_rejected"
     rejected.write.mode("overwrite").parquet(quarantine)
+    mark_written(spark, quarantine)
     rows_before = union_row_count(plan).first()["rows_before"] or 0
     stats = lines.agg(*checksum_aggregates(BUSINESS_COLUMNS)).select("rows", checksum_text().alias("checksum")).first()
     # Partition columns come from the paths, so this reads no column data.

@@ -82,13 +82,56 @@ def canonical_order(lines: DataFrame, max_offset_rows: int = 1_000_000) -> DataF
     )
 
 
+MARKER = "_tillhouse_lake"
+
+
+class NotALakeError(RuntimeError):
+    """The target folder holds data that no tillhouse write made; it is not replaced."""
+
+
+def _holds_files(spark: SparkSession, path: str) -> bool:
+    from pyspark.errors import AnalysisException
+
+    try:
+        return not spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).limit(1).isEmpty()
+    except AnalysisException:
+        return False
+
+
+def _is_lake(spark: SparkSession, root: str) -> bool:
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.text(f"{root}/{MARKER}").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless ``path`` is new, empty or an output an earlier tillhouse write marked."""
+    if _holds_files(spark, path) and not _is_lake(spark, path):
+        raise NotALakeError(f"{path} holds files that tillhouse did not write; refusing to replace them")
+
+
+def mark_written(spark: SparkSession, path: str) -> None:
+    """Leave the marker that lets a later write replace ``path``."""
+    marker = spark.createDataFrame([("written by tillhouse",)], "value string")
+    marker.coalesce(1).write.mode("overwrite").text(f"{path}/{MARKER}")
+
+
 def write_lake(lines: DataFrame, root: str, mode: str = "overwrite") -> None:
     """Write lake lines under ``root``, one sorted file per partition.
 
     ``mode='overwrite'`` replaces the whole lake (static overwrite, so stale
     partitions are removed).  ``mode='partitions'`` replaces only the
     partitions present in ``lines`` and leaves the others as they are.
+    Either way ``root`` must be new, empty or a lake an earlier write made
+    (it carries a ``_tillhouse_lake`` marker, which readers skip); other
+    content is never removed.
     """
+    spark = lines.sparkSession
+    check_replaceable(spark, root)
     staged = (
         with_partition_columns(lines.select(*LAKE_COLUMNS))
         .withColumn("month", F.lpad(F.col("month").cast("string"), 2, "0"))
@@ -101,6 +144,8 @@ def write_lake(lines: DataFrame, root: str, mode: str = "overwrite") -> None:
     else:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(root)
+    if mode != "partitions" or not _is_lake(spark, root):
+        mark_written(spark, root)
 
 
 def read_lake(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import month_of
+from tillhouse.plans.lake import check_replaceable, mark_written
 from tillhouse.schema import LAKE_COLUMNS
 
 STAR_TABLES = ["dim_store", "dim_product", "dim_category", "dim_date", "fact_sales"]
@@ -27,7 +28,9 @@ def _replace(df: DataFrame, warehouse_root: str, name: str, partition_by: list[s
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     path = table_path(warehouse_root, name)
+    check_replaceable(df.sparkSession, path)
     writer.parquet(path)
+    mark_written(df.sparkSession, path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
@@ -96,6 +99,7 @@ def build_fact_sales(lines: DataFrame, warehouse_root: str) -> DataFrame:
         {"year": F.year("business_date").cast("int"), "month": F.month("business_date").cast("int")}
     )
     path = table_path(warehouse_root, "fact_sales")
+    check_replaceable(lines.sparkSession, path)
     (
         facts.repartition("year", "month")
         .write.mode("overwrite")
@@ -103,6 +107,7 @@ def build_fact_sales(lines: DataFrame, warehouse_root: str) -> DataFrame:
         .partitionBy("year", "month")
         .parquet(path)
     )
+    mark_written(lines.sparkSession, path)
     return lines.sparkSession.read.parquet(path).select(*LAKE_COLUMNS, "date_key")
 
 
