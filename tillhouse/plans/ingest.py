@@ -176,6 +176,11 @@ def split_landing(landing: Landing, cutoff: str | dt.datetime) -> tuple[Landing,
     return landing.only_files(early), landing.only_files(late)
 
 
+# Largest number of distinct stores in a merge for which the lake read is
+# restricted to those stores' partitions.
+MAX_PRUNED_STORES = 10_000
+
+
 @dataclass
 class MergeResult:
     changed_partitions: DataFrame
@@ -200,8 +205,16 @@ def merge_new_drops(
     plan = LoadPlan(new_files, zone)
     plan = plan.with_checks(plan.file_checks().checkpoint(eager=True))
     rejected = plan.rejected()
-    incoming = keep_first(plan.union(distinct=False)).select(*LAKE_COLUMNS)
+    incoming = keep_first(plan.union(distinct=False)).select(*LAKE_COLUMNS).checkpoint(eager=True)
+    # The key includes the store and the lake is partitioned by store, so
+    # only the partitions of stores the new files bring can hold a contested
+    # line.  Their ids (a short list, bounded by ``MAX_PRUNED_STORES``) become
+    # a filter on the path column, so the other stores' files are not read.
+    stores = incoming.select("store_id").distinct().limit(MAX_PRUNED_STORES + 1).collect()
     lake = read_lake(spark, lake_root)
+    if len(stores) <= MAX_PRUNED_STORES:
+        ids = [r.store_id for r in stores if r.store_id is not None]
+        lake = lake.where(F.col("store").isin(ids))
     existing = lake.select(*LAKE_COLUMNS)
 
     # Old lines whose key the new files also bring.
