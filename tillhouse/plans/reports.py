@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tillhouse.functions.money import billed_amount, month_of, rounded_sum, signed_amount
 from tillhouse.operators.sizing import broadcast_if_small
 from tillhouse.operators.temporal import effective_price_join, product_version_join
+from tillhouse.schema import MONEY_TYPE
 
 DateLike = str | dt.date
 
@@ -151,12 +152,22 @@ def revenue_three_ways_monthly(lines: DataFrame, products: DataFrame, price_revi
 
 
 def store_daily_revenue(lines: DataFrame) -> DataFrame:
-    """Lines, bills, billed and net revenue per store and business day."""
-    return lines.groupBy("store_id", "business_date").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("bill_no").alias("bills"),
-        rounded_sum(billed_amount()).alias("billed_revenue"),
-        rounded_sum(signed_amount()).alias("net_revenue"),
+    """Lines, bills, billed and net revenue per store and business day.
+
+    Aggregated per bill first and then per day: both steps combine map-side
+    and the distinct bill count needs no row duplication.  Partial sums are
+    exact, so rounding the sum of them equals rounding the plain sum.
+    """
+    per_bill = lines.groupBy("store_id", "business_date", "bill_no").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(billed_amount()).alias("billed"),
+        F.sum(signed_amount()).alias("net"),
+    )
+    return per_bill.groupBy("store_id", "business_date").agg(
+        F.sum("n").cast("bigint").alias("lines"),
+        F.count("bill_no").alias("bills"),
+        F.round(F.sum("billed"), 2).cast(MONEY_TYPE).alias("billed_revenue"),
+        F.round(F.sum("net"), 2).cast(MONEY_TYPE).alias("net_revenue"),
     )
 
 
