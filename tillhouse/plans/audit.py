@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.fields import raw_field_at, split_raw_by
 from tillhouse.operators.sizing import broadcast_if_small
+from tillhouse.operators.normalize import LoadPlan, spread
 from tillhouse.operators.temporal import effective_price_join, product_version_join
 from tillhouse.sources.landing import Landing, file_manifest, with_name_metadata
 from tillhouse.sources.store_files import csv_layouts
@@ -21,12 +22,12 @@ LINE_ID = ["store_id", "bill_no", "line_no", "business_date"]
 
 def _profile(landing: Landing, rename_aliases: bool) -> tuple[DataFrame, DataFrame]:
     """Per-file status of the manifest CSV files, and the layouts used."""
+    plan = LoadPlan(landing)
     files = file_manifest(landing.files).where(F.col("format") == "csv").select("file_name")
     layouts = csv_layouts(landing.lines, rename_aliases=rename_aliases)
     data = (
-        landing.lines.where(F.col("line_index") >= 1)
-        .select("file_name", "line_index", "text")
-        .join(layouts.select("file_name", "separator"), "file_name")
+        spread(landing.lines.where(F.col("line_index") >= 1).select("file_name", "line_index", "text"))
+        .join(plan.per_file(layouts.select("file_name", "separator")), "file_name")
         .select("file_name", "line_index", F.size(split_raw_by(F.col("text"), F.col("separator"))).alias("width"))
     )
     # A line table holds every line position of a file and copies repeat a
@@ -74,7 +75,9 @@ def line_type_counts(landing: Landing, rename_aliases: bool = False) -> DataFram
     """
     audit, layouts = _profile(landing, rename_aliases)
     ok = audit.where(F.col("status") == "ok").select("file_name")
-    usable = layouts.join(ok, "file_name", "left_semi").select("file_name", "separator", "pos_line_type")
+    usable = LoadPlan(landing).per_file(
+        layouts.join(ok, "file_name", "left_semi").select("file_name", "separator", "pos_line_type")
+    )
     lines = (
         landing.lines.where(F.col("line_index") >= 1)
         .select("file_name", "line_index", "text")
