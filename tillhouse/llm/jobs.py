@@ -5,9 +5,12 @@ Each job applies one operator with production settings to a whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.llm import ngram_join
+from tillhouse.llm import ngram_join, packing
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -17,3 +20,10 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word runs."""
     return ngram_join.link_near_copies(_table(spark, root, "documents"), size=3, percent=90)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pieces of the training sequences that hold every document, with a checksum of their token ids."""
+    vocabulary = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    pieces = packing.pack_documents(_table(spark, root, "documents"), vocabulary, end_id=2)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
