@@ -12,6 +12,7 @@ run again on the same partition makes the same sequences.
 from __future__ import annotations
 
 import heapq
+import os
 import re
 from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator
@@ -31,7 +32,7 @@ SCHEMA = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
     "offset long, context_size long, step_group long"
 )
-_KEPT_PARTS, _KEPT_LENGTH = 600_000, 40
+_KEPT_PARTS, _KEPT_LENGTH = 800_000, 40
 _LETTERS, _SIGNS = "a-zà-öø-ÿœ", "!-/:-@\\[-`{-~¡£§©«®°»¿‐-‧€"
 #: Texts of these characters alone are cut by ``_PARTS`` as the vocabulary's own pattern cuts them.
 _PLAIN = re.compile(f"[\\t-\\r A-Z0-9À-ÖØ-ÞŒ{_LETTERS}{_SIGNS}]*")
@@ -57,10 +58,14 @@ class WordTokenizer:
         if len(self.parts) > _KEPT_PARTS:
             self.parts = {}
         cut = [_PARTS.findall(t.lower()) if "<|" not in t and _PLAIN.fullmatch(t) else [t] for t in texts]
-        new = list(set().union(*cut).difference(self.parts))
-        for at in range(0, len(new), 10_000):
-            found = self.tokenizer.encode_batch_fast(new[at : at + 10_000], add_special_tokens=False)
-            self.parts.update((p, np.array(e.ids, dtype="<u4").tobytes()) for p, e in zip(new[at:], found))
+        new = set().union(*cut).difference(self.parts)
+        # Bytes beyond ASCII stand for other characters inside the model, and whole texts need its cutting.
+        simple = {p for p in new if p.isascii() and _PARTS.fullmatch(p)}
+        for part in simple:
+            self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(part)], dtype="<u4").tobytes()
+        other = list(new - simple)
+        found = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        self.parts.update((p, np.array(e.ids, dtype="<u4").tobytes()) for p, e in zip(other, found))
         out = [b"".join(map(self.parts.__getitem__, parts)) for parts in cut]
         for part in new:
             if len(part) > _KEPT_LENGTH:
@@ -197,6 +202,7 @@ def _tokenizer(definition: str) -> WordTokenizer:
     """One tokenizer per Python worker, which keeps its words from task to task."""
     key = hash(definition)
     if key not in _LOADED:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         _LOADED.clear()
         _LOADED[key] = WordTokenizer(definition)
     return _LOADED[key]
