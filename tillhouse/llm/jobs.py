@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import ngram_join, packing
+from tillhouse.llm import ngram_join, packing, quality_rules
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -27,3 +27,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     vocabulary = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     pieces = packing.pack_documents(_table(spark, root, "documents"), vocabulary, end_id=2)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures of every document, and whether the rules keep it."""
+    return quality_rules.measure_quality(_table(spark, root, "documents"))
