@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import ngram_join, packing, quality_rules
+from tillhouse.llm import language_id, ngram_join, packing, quality_rules
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -32,3 +32,15 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures of every document, and whether the rules keep it."""
     return quality_rules.measure_quality(_table(spark, root, "documents"))
+
+
+def _part(of: int) -> Column:
+    """A stable part of the rows, from 0 to ``of`` - 1, by ``doc_id``."""
+    return F.crc32(F.col("doc_id").cast("string")) % of
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document; a fifth of the documents is held out of the learning."""
+    docs = _table(spark, root, "documents")
+    model = language_id.train_language_model(docs.where(_part(5) != 0))
+    return model.predict(docs).withColumn("held_out", _part(5) == 0)

@@ -42,7 +42,7 @@ RULES = (
     Rule("word_length", "word_chars", "n_words", 2, 15),
     Rule("symbols", "n_symbols", "n_words", None, 0.3),
     Rule("stop_words", "n_stop_words", "n_words", 0.02, None),
-    Rule("repeated_lines", "n_dup_lines", "n_lines", None, 0.3),
+    Rule("repeated_lines", "n_dup_lines", "n_lines", None, 0.5),
 )
 
 

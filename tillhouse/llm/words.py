@@ -28,17 +28,19 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _digits(lower: bool) -> np.ndarray:
-    """A 64-bit value for each byte; white space counts as zero."""
+def _digits(lower: bool, letters: bool) -> np.ndarray:
+    """A 64-bit value for each byte; what separates words counts as zero."""
     code = np.arange(1, 257, dtype=np.uint64)
     if lower:
         code[ord("A") : ord("Z") + 1] += np.uint64(32)
     digits = mix(code * _ODD)
     digits[_SPACES] = 0
+    if letters:
+        digits[[b for b in range(128) if not chr(b).isalpha()]] = 0
     return digits
 
 
-_DIGITS = {lower: _digits(lower) for lower in (False, True)}
+_DIGITS = {(lower, letters): _digits(lower, letters) for lower in (False, True) for letters in (False, True)}
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -69,12 +71,13 @@ class Words:
 
     ``hashes`` holds one 64-bit hash for every word of every text in order and
     ``starts`` the byte at which it begins in ``data``; the words of text ``i``
-    are ``hashes[first[i]:first[i + 1]]``. ``lower`` reads A-Z as a-z.
+    are ``hashes[first[i]:first[i + 1]]``. ``lower`` reads A-Z as a-z;
+    ``letters`` also cuts words at ASCII digits and signs.
     """
 
-    def __init__(self, column: pa.Array, lower: bool = True):
+    def __init__(self, column: pa.Array, lower: bool = True, letters: bool = False):
         self.data, self.bounds = text_bytes(column)
-        digits = _DIGITS[lower][self.data]
+        digits = _DIGITS[lower, letters][self.data]
         inside = digits != 0
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
