@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import language_id, ngram_join, packing, quality_rules
+from tillhouse.llm import language_id, ngram_join, packing, quality_rules, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -44,3 +44,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     model = language_id.train_language_model(docs.where(_part(5) != 0))
     return model.predict(docs).withColumn("held_out", _part(5) == 0)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document; labels of a quarter of the documents are held out of the learning."""
+    docs = _table(spark, root, "documents")
+    model = toxicity.train_toxicity_model(docs, _table(spark, root, "labels").where(_part(4) != 2))
+    return model.score(docs).select("doc_id", (_part(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
