@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import language_id, ngram_join, packing, quality_rules, toxicity
+from tillhouse.llm import language_id, ngram_join, packing, personal_data, quality_rules, repeated_passages, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -51,3 +51,19 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     model = toxicity.train_toxicity_model(docs, _table(spark, root, "labels").where(_part(4) != 2))
     return model.score(docs).select("doc_id", (_part(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, places and a digest of the personal data in every document."""
+    found = personal_data.find_personal_data(_table(spark, root, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(personal_data.spans_text("base"), 256).alias("base_sha256"), personal_data.spans_text("spans").alias("spans"))
+
+
+def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that an earlier document, or an earlier place in it, has."""
+    return repeated_passages.remove_repeated_passages(_table(spark, root, "documents"))
