@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import language_id, ngram_join, packing, personal_data, quality_rules, repeated_passages, toxicity
+from tillhouse.llm import contamination, language_id, ngram_join, packing, personal_data, quality_rules, repeated_passages, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -67,3 +67,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages that an earlier document, or an earlier place in it, has."""
     return repeated_passages.remove_repeated_passages(_table(spark, root, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the passage and its place."""
+    return contamination.find_benchmark_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
