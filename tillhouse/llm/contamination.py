@@ -77,7 +77,6 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int
     ``doc_id``, ``item_id``, ``start`` and ``n_words`` of the most similar window, and its ``similarity``. Null
     and empty texts, and items of fewer than five words, are never found. Repeated rows of one id count once.
     """
-    spark = docs.sparkSession
     items = benchmark.where("item_id is not null").select("item_id", _shingles("text").alias("item")).where(F.size("item") > 0)
     items = items.withColumn("item_print", _fingerprint("item")).checkpoint()
     docs = docs.where("doc_id is not null").select("doc_id", _shingles("text").alias("shingles"))
@@ -91,8 +90,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int
     )
     windows = windows.select("doc_id", "w.*").withColumn("print", _fingerprint("window")).checkpoint()
 
-    flips = spark.range(1 << _BLOCK_BITS).where(F.bit_count("id") <= RADIUS // BLOCKS).select(F.col("id").alias("flip"))
-    index = items.select("item_id", "item_print", F.explode(_blocks("item_print")).alias("b")).join(F.broadcast(flips))
+    flips = [f for f in range(1 << _BLOCK_BITS) if f.bit_count() <= RADIUS // BLOCKS]
+    index = items.select("item_id", "item_print", F.explode(_blocks("item_print")).alias("b"))
+    index = index.select("*", F.explode(F.array(*map(F.lit, flips))).alias("flip"))
     index = index.select("item_id", "item_print", "b.block", F.col("b.value").bitwiseXOR(F.col("flip")).alias("value"))
     prints = windows.select("print", F.explode(_blocks("print")).alias("b")).select("print", "b.*").distinct()
     near = prints.join(index, ["block", "value"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)

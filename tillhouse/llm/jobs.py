@@ -10,7 +10,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import contamination, language_id, ngram_join, packing, personal_data, quality_rules, repeated_passages, toxicity
+from tillhouse.llm import (
+    backoff_scores,
+    contamination,
+    language_id,
+    ngram_join,
+    packing,
+    personal_data,
+    quality_rules,
+    repeated_passages,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -72,3 +82,8 @@ def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, with the passage and its place."""
     return contamination.find_benchmark_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def backoff_scores_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document's words are by the word pairs of all others."""
+    return backoff_scores.score_documents(_table(spark, root, "documents"))
