@@ -62,13 +62,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
             {
                 "part": pa.array([p for *_, p in rows], pa.int64()),
                 "chunk": pa.array([chunk.column("chunk")[0].as_py()] * len(rows), pa.int64()),
-                "grams": pa.array([grams.different[a:b].tobytes() for a, b, _ in rows], pa.binary()),
+                "grams": pa.array([_packed(grams.different[a:b]) for a, b, _ in rows], pa.binary()),
                 "counts": pa.array([grams.counts[a:b].astype(np.int32).tobytes() for a, b, _ in rows], pa.binary()),
             }
         )
 
     def answer(part: pa.Table) -> pa.Table:
-        grams = [np.frombuffer(g.as_buffer(), np.uint64) for g in part.column("grams")]
+        grams = [_unpacked(g.as_buffer()) for g in part.column("grams")]
         counts = np.concatenate([np.frombuffer(c.as_buffer(), np.int32) for c in part.column("counts")])
         _, at = np.unique(np.concatenate(grams), return_inverse=True)
         sums = np.bincount(at, weights=counts)[at].astype(np.int64)
@@ -100,6 +100,15 @@ def _part_cuts(ascending: np.ndarray, parts: int) -> np.ndarray:
     return np.append(np.searchsorted(ascending, starts), len(ascending))
 
 
+def _packed(ascending: np.ndarray) -> bytes:
+    """The numbers byte by byte: all lowest bytes first. The highest, nearly constant, then compress to nothing."""
+    return ascending.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def _own(grams: np.ndarray) -> np.ndarray:
     """How often each n-gram occurs in its document."""
     _, at, counts = np.unique(grams, return_inverse=True, return_counts=True)
