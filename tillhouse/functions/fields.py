@@ -3,8 +3,9 @@
 The split runs inside the JVM as one regular-expression scan per line: every
 field is preceded by a separator (one is prepended to the line), and a field
 is either a quoted run, in which doubled quotes stand for one quote and the
-separator may appear, or a run without the separator.  This is linear in the
-line length and keeps the work in whole-stage code generation.
+separator may appear, or a run without the separator.  The repeats inside a
+quoted run are possessive: they never back up, so a quoted text of any length
+needs neither more stack nor more than linear time.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 BOM = "﻿"
 
 _FIELD_PATTERNS = {
-    ",": ',("(?:[^"]|"")*"|[^,]*)',
-    ";": ';("(?:[^"]|"")*"|[^;]*)',
+    ",": ',("(?:[^"]++|"")*+"|[^,]*)',
+    ";": ';("(?:[^"]++|"")*+"|[^;]*)',
 }
 
 

@@ -48,7 +48,8 @@ def _load_lines(spark: SparkSession, root: str) -> DataFrame:
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     """Lake lines as reports see them: the published lake, with its path columns."""
     path, _ = loaded_lake(spark, root)
-    return lake.read_lake(spark, path)
+    # An empty store id has no value in a path.
+    return lake.read_lake(spark, path).withColumn("store", F.coalesce("store", "store_id"))
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -6,11 +6,9 @@ A full load (:func:`ingest_sales_lake`)
 2. in strict mode stops when any file is rejected, before touching the lake;
 3. normalises the lines of the accepted files and keeps the first line of
    every key (store, bill, line number);
-4. checkpoints those lines to the shared checkpoint folder, so every parse
-   error surfaces and the lineage is cut before the old lake is replaced;
-5. writes the lake (one sorted file per partition, replacing the old lake)
+4. writes the lake (one sorted file per partition, replacing the old lake)
    and the quarantine list of rejected files;
-6. returns one row of counts and the dataset fingerprint.
+5. returns one row of counts and the dataset fingerprint.
 
 The output is a pure function of the landed files, so a rerun, also after a
 stop in the middle of a write, produces the same lake and the same row.
@@ -23,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +32,7 @@ from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.normalize import LoadPlan
 from tillhouse.plans.lake import (
     check_replaceable,
+    empty_partitions,
     mark_written,
     partition_checksums,
     read_lake,
@@ -134,10 +134,10 @@ def ingest_sales_lake(
     # written lake, which also cuts the lineage for later readers.
     quarantine = quarantine_root or f"{lake_root.rstrip('/')}_rejected"
     check_replaceable(spark, quarantine)
+    mark_written(spark, quarantine)
     write_lake(lake_lines(plan), lake_root)
     lines = read_lake(spark, lake_root)
     rejected.write.mode("overwrite").parquet(quarantine)
-    mark_written(spark, quarantine)
     rows_before = union_row_count(plan).first()["rows_before"] or 0
     stats = lines.agg(*checksum_aggregates(BUSINESS_COLUMNS)).select("rows", checksum_text().alias("checksum")).first()
     # Partition columns come from the paths, so this reads no column data.
@@ -176,11 +176,6 @@ def split_landing(landing: Landing, cutoff: str | dt.datetime) -> tuple[Landing,
     return landing.only_files(early), landing.only_files(late)
 
 
-# Largest number of distinct stores in a merge for which the lake read is
-# restricted to those stores' partitions.
-MAX_PRUNED_STORES = 10_000
-
-
 @dataclass
 class MergeResult:
     changed_partitions: DataFrame
@@ -208,13 +203,11 @@ def merge_new_drops(
     incoming = keep_first(plan.union(distinct=False)).select(*LAKE_COLUMNS).checkpoint(eager=True)
     # The key includes the store and the lake is partitioned by store, so
     # only the partitions of stores the new files bring can hold a contested
-    # line.  Their ids (a short list, bounded by ``MAX_PRUNED_STORES``) become
-    # a filter on the path column, so the other stores' files are not read.
-    stores = incoming.select("store_id").distinct().limit(MAX_PRUNED_STORES + 1).collect()
+    # line.  Joining on the path column lets Spark skip the other stores' files.
+    # A path has no empty value: an empty store id reads back as NULL.
+    stores = incoming.select(F.nullif("store_id", F.lit("")).alias("_store")).distinct()
     lake = read_lake(spark, lake_root)
-    if len(stores) <= MAX_PRUNED_STORES:
-        ids = [r.store_id for r in stores if r.store_id is not None]
-        lake = lake.where(F.col("store").isin(ids))
+    lake = lake.join(stores, lake["store"].eqNullSafe(stores["_store"]), "left_semi")
     existing = lake.select(*LAKE_COLUMNS)
 
     # Old lines whose key the new files also bring.
@@ -237,13 +230,27 @@ def merge_new_drops(
         .checkpoint(eager=True)
     )
     lost = _renamed(losers, ident, "_l_")
-    in_touched = with_partition_columns(existing).join(touched, PARTITION_COLUMNS, "left_semi")
+    changed = _renamed(touched, PARTITION_COLUMNS, "_t_")
+    placed = with_partition_columns(existing)
+    in_touched = placed.join(changed, _null_safe(placed, changed, PARTITION_COLUMNS, "_t_"), "left_semi")
     kept = in_touched.join(lost, _null_safe(in_touched, lost, ident, "_l_"), "left_anti").select(*LAKE_COLUMNS)
     rewritten = kept.unionByName(gained.select(*LAKE_COLUMNS)).checkpoint(eager=True)
+    emptied = _emptied_folders(read_lake(spark, lake_root), touched, rewritten)
     write_lake(rewritten, lake_root, mode="partitions")
+    empty_partitions(spark, emptied)
     return MergeResult(changed_partitions=touched, rejected=rejected)
 
 
+def _emptied_folders(lake: DataFrame, touched: DataFrame, rewritten: DataFrame) -> list[str]:
+    """Folders of the touched partitions that keep no line; few, as all lines of a store-month must move."""
+    left = _renamed(with_partition_columns(rewritten), PARTITION_COLUMNS, "_r_").distinct()
+    emptied = touched.join(left, _null_safe(touched, left, PARTITION_COLUMNS, "_r_"), "left_anti")
+    emptied = _renamed(emptied.withColumn("store", F.nullif("store", F.lit(""))), PARTITION_COLUMNS, "_e_")
+    files = lake.select(*PARTITION_COLUMNS, F.col("_metadata.file_path").alias("file"))
+    found = files.join(emptied, _null_safe(files, emptied, PARTITION_COLUMNS, "_e_"), "left_semi")
+    return [unquote(r.folder) for r in found.select(F.regexp_extract("file", "^(.*)/", 1).alias("folder")).distinct().collect()]
+
+
 def _renamed(df: DataFrame, cols: list[str], prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) for c in cols])
 

@@ -9,6 +9,8 @@ so partitions absent from the new data disappear.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,11 +100,17 @@ def _holds_files(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _marker(path: str) -> str:
+    """The marker's folder beside ``path``, so that replacing ``path`` leaves it in place."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/{MARKER}-{name}"
+
+
 def _is_lake(spark: SparkSession, root: str) -> bool:
     from pyspark.errors import AnalysisException
 
     try:
-        spark.read.text(f"{root}/{MARKER}").limit(1).collect()
+        spark.read.text(_marker(root)).limit(1).collect()
         return True
     except AnalysisException:
         return False
@@ -115,9 +123,12 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
 
 
 def mark_written(spark: SparkSession, path: str) -> None:
-    """Leave the marker that lets a later write replace ``path``."""
+    """Leave the marker that lets this and later writes replace ``path``.
+
+    It is written before the data: a load that stops in between can be run again.
+    """
     marker = spark.createDataFrame([("written by tillhouse",)], "value string")
-    marker.coalesce(1).write.mode("overwrite").text(f"{path}/{MARKER}")
+    marker.coalesce(1).write.mode("overwrite").text(_marker(path))
 
 
 def write_lake(lines: DataFrame, root: str, mode: str = "overwrite") -> None:
@@ -127,11 +138,12 @@ def write_lake(lines: DataFrame, root: str, mode: str = "overwrite") -> None:
     partitions are removed).  ``mode='partitions'`` replaces only the
     partitions present in ``lines`` and leaves the others as they are.
     Either way ``root`` must be new, empty or a lake an earlier write made
-    (it carries a ``_tillhouse_lake`` marker, which readers skip); other
-    content is never removed.
+    (a ``_tillhouse_lake`` marker lies beside it); other content is never
+    removed.
     """
     spark = lines.sparkSession
     check_replaceable(spark, root)
+    mark_written(spark, root)
     staged = (
         with_partition_columns(lines.select(*LAKE_COLUMNS))
         .withColumn("month", F.lpad(F.col("month").cast("string"), 2, "0"))
@@ -144,8 +156,16 @@ def write_lake(lines: DataFrame, root: str, mode: str = "overwrite") -> None:
     else:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(root)
-    if mode != "partitions" or not _is_lake(spark, root):
-        mark_written(spark, root)
+
+
+def empty_partitions(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Replace the files of lake partitions that have lost every line by an empty one.
+
+    A partition-wise overwrite leaves partitions without new lines as they were.
+    """
+    stored = T.StructType([f for f in LAKE_READ_SCHEMA if f.name in LAKE_COLUMNS])
+    for folder in folders:
+        spark.createDataFrame([], stored).coalesce(1).write.mode("overwrite").parquet(folder)
 
 
 def read_lake(spark: SparkSession, root: str) -> DataFrame:

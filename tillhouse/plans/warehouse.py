@@ -29,8 +29,8 @@ def _replace(df: DataFrame, warehouse_root: str, name: str, partition_by: list[s
         writer = writer.partitionBy(*partition_by)
     path = table_path(warehouse_root, name)
     check_replaceable(df.sparkSession, path)
-    writer.parquet(path)
     mark_written(df.sparkSession, path)
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
@@ -94,20 +94,23 @@ def build_dim_date(lines: DataFrame, warehouse_root: str) -> DataFrame:
 
 
 def build_fact_sales(lines: DataFrame, warehouse_root: str) -> DataFrame:
-    """Write the fact table partitioned by year and month of business date."""
+    """Write the fact table partitioned by year and month of business date.
+
+    Rebalancing gathers small months in one file and splits large ones over several tasks.
+    """
     facts = fact_sales(lines).withColumns(
         {"year": F.year("business_date").cast("int"), "month": F.month("business_date").cast("int")}
     )
     path = table_path(warehouse_root, "fact_sales")
     check_replaceable(lines.sparkSession, path)
+    mark_written(lines.sparkSession, path)
     (
-        facts.repartition("year", "month")
+        facts.hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("year", "month")
         .parquet(path)
     )
-    mark_written(lines.sparkSession, path)
     return lines.sparkSession.read.parquet(path).select(*LAKE_COLUMNS, "date_key")
 
 
