@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.llm.contamination import find_benchmark_passages
 from tillhouse.llm.language_id import train_language_model
@@ -26,9 +25,7 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that can be told; texts without letters go."""
-    found = train_language_model(docs).predict(docs)
-    known = found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return docs.join(known.select("doc_id"), "doc_id", "leftsemi").select(docs.columns)
+    return train_language_model(docs).keep_known(docs, LEAST_LANGUAGE_SCORE)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ def test_held_out_accuracy_and_odd_texts(spark):
     found = {r.doc_id: r for r in model.predict(spark.createDataFrame(unseen + odd, SCHEMA)).collect()}
     assert sum(found[i].lang_pred == ["aa", "bb", "cc"][i % 3] for i in range(60)) >= 57
     assert all((found[i].lang_pred, found[i].score) == ("und", 0.0) for i in (100, 101, 102))
+    kept = model.keep_known(spark.createDataFrame(unseen + odd, SCHEMA), 0.5).collect()
+    assert {tuple(r) for r in kept} == {r for r in unseen + odd if found[r[0]].score >= 0.5}
     assert found[103].lang_pred == "aa" and all(0 <= r.score <= 1 for r in found.values())
 
 

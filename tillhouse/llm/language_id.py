@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -64,25 +64,49 @@ class LanguageModel:
         One row per input row; only ``text`` decides. A text that is null or has no letters gets ``und`` and 0,
         as do all texts when there was nothing to learn from.
         """
-        model = docs.sparkSession.sparkContext.broadcast((self.idf, self.weights.astype(np.float32), self.languages, self.heat))
+        guess = self._guesser(docs)
 
         def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            idf, weights, languages, heat = model.value
             for part in text_slices(batches):
-                names, scores = [], []
-                for found, counts in _gram_counts(part.column("text").fill_null("").to_pylist()):
-                    name, score = "und", 0.0
-                    if len(found) and languages:
-                        chances = softmax((_weigh(found, counts, idf) @ weights[found] + weights[-1]) / heat)
-                        name, score = languages[int(chances.argmax())], float(chances.max())
-                    names.append(name)
-                    scores.append(score)
+                names, scores = guess(part)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"]
                 )
 
         return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
+    def keep_known(self, docs: DataFrame, least_score: float) -> DataFrame:
+        """The rows of ``docs``, all columns as they are, whose language has ``least_score`` or more.
+
+        Rows are judged where they lie: no text is moved between tasks.
+        """
+        guess = self._guesser(docs)
+
+        def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in text_slices(batches):
+                names, scores = guess(part)
+                yield part.filter(pa.array([n != "und" and s >= least_score for n, s in zip(names, scores)], pa.bool_()))
+
+        return docs.mapInArrow(keep, docs.schema)
+
+    def _guesser(self, docs: DataFrame) -> Callable[[pa.RecordBatch], tuple[list[str], list[float]]]:
+        """A function for tasks that gives each text's language and its probability."""
+        model = docs.sparkSession.sparkContext.broadcast((self.idf, self.weights.astype(np.float32), self.languages, self.heat))
+
+        def guess(part: pa.RecordBatch) -> tuple[list[str], list[float]]:
+            idf, weights, languages, heat = model.value
+            names, scores = [], []
+            for found, counts in _gram_counts(part.column("text").fill_null("").to_pylist()):
+                name, score = "und", 0.0
+                if len(found) and languages:
+                    chances = softmax((_weigh(found, counts, idf) @ weights[found] + weights[-1]) / heat)
+                    name, score = languages[int(chances.argmax())], float(chances.max())
+                names.append(name)
+                scores.append(score)
+            return names, scores
+
+        return guess
+
 
 def train_language_model(docs: DataFrame, rows_per_language: int = 600) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows with a null in either teach nothing.
