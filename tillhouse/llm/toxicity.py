@@ -22,7 +22,7 @@ from tillhouse.llm.words import Words, text_slices
 LEXICON_SIZE, LEXICON_VOTERS = 2048, 8
 #: The lexicon's words are at least so many times as frequent in toxic texts, and found in so many and such a
 #: share of them, so that words that are rare everywhere don't enter by chance.
-LEAST_ODDS, LEAST_TEXTS, LEAST_SHARE = 6.0, 4, 0.005
+LEAST_ODDS, LEAST_TEXTS, LEAST_SHARE = 6.0, 5, 0.02
 #: After the lexicon's voters: several different words, three or more uses, one word in a hundred.
 _PATTERNS = 3
 VOTERS = LEXICON_VOTERS + _PATTERNS
@@ -112,10 +112,13 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, rows_per_label: int
     toxic = np.array([r.toxic for r in rows], dtype=bool)
     seen = np.array([[r.votes >> v & 1 for v in range(VOTERS)] for r in rows]).reshape(-1, VOTERS)
     start = np.stack([(seen[toxic == k].sum(axis=0) + 1) / ((toxic == k).sum() + 2) for k in (False, True)])
-    label_model = LabelModel({r.votes: r["count"] for r in combined}, start, sizes[1] / (sizes[0] + sizes[1]))
+    share = labels.where("toxic in (0, 1)").agg(F.avg("toxic")).first()[0]
+    label_model = LabelModel({r.votes: r["count"] for r in combined}, start, share)
     chance = label_model.posterior(seen)
     inputs = [(np.array(r.found, dtype=np.int64), np.ones(len(r.found))) for r in rows]
     weights = train_ftrl(inputs, np.stack((1 - chance, chance), axis=1), len(lexicon), passes=6)
+    # The sample holds more toxic texts than the corpus; the bias makes up for it.
+    weights[-1, 1] += np.log(share / (1 - share)) - np.log(sizes[1] / sizes[0])
     return ToxicityModel(lexicon, weights)
 
 
