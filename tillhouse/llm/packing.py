@@ -32,7 +32,7 @@ SCHEMA = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
     "offset long, context_size long, step_group long"
 )
-_KEPT_PARTS, _KEPT_LENGTH = 800_000, 40
+_KEPT_PARTS, _KEPT_LENGTH = 200_000, 40
 _LETTERS, _SIGNS = "a-zà-öø-ÿœ", "!-/:-@\\[-`{-~¡£§©«®°»¿‐-‧€"
 #: Texts of these characters alone are cut by ``_PARTS`` as the vocabulary's own pattern cuts them.
 _PLAIN = re.compile(f"[\\t-\\r A-Z0-9À-ÖØ-ÞŒ{_LETTERS}{_SIGNS}]*")
@@ -191,6 +191,8 @@ def pack_documents(
                 yield from flush(last=False)
                 tokens = 0
         yield from flush(last=True)
+        # The Python worker lives on and may serve other stages.
+        tokenizer.parts = {}
 
     return docs.select("doc_id", "text").mapInArrow(pack, SCHEMA)
 
@@ -199,7 +201,7 @@ _LOADED: dict[int, WordTokenizer] = {}
 
 
 def _tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer per Python worker, which keeps its words from task to task."""
+    """One tokenizer per Python worker, loaded by its first task."""
     key = hash(definition)
     if key not in _LOADED:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SPACES = [0x20, *range(0x09, 0x0E)]
 #: Bytes of text handled at once; bounds the memory of the vector passes.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
