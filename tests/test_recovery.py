@@ -4,10 +4,12 @@ import pytest
 
 from helpers import SEMICOLON_HEADER, STANDARD_HEADER, make_landing
 from tillhouse.operators.normalize import LoadPlan
+from tillhouse.operators.dedup import resend_file_diff
 from tillhouse.plans import audit, ingest, lake
 from tillhouse.schema import LAKE_COLUMNS
 from tillhouse.session import new_work_path
 from tillhouse.sources.landing import Landing
+from tillhouse.streaming import ingest_stream as stream
 
 
 def line(bill, day, qty="1"):
@@ -60,3 +62,30 @@ def test_long_quoted_fields(spark):
     landing = make_landing(spark, csv={"SALES_S01_20240305_T0001.csv": comma, "SALES_S02_20240305_T0001.csv": semicolon})
     assert sorted(r.bill_no for r in ingest.lake_lines(LoadPlan(landing)).collect()) == ["B1", "B2"]
     assert audit.file_audit(landing).count() == 2
+
+
+@pytest.mark.parametrize("step", ["empty_partitions", "file_audit", "_partition_sums"])
+def test_a_stopped_batch_can_be_run_again(spark, monkeypatch, step):
+    names = ["SALES_S01_20240305_T0001.csv", "SALES__20240405_T0001.csv"]
+    landing = make_landing(spark, csv={f: [STANDARD_HEADER, line("B1", "2024-03-05")] for f in names})
+    contents = stream.LandingTables(landing.lines, landing.records)
+    outputs = stream.StreamOutputs.under(new_work_path(spark, "stream-test"))
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    owner = {"empty_partitions": ingest, "file_audit": audit}.get(step, stream)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(owner, step, stop)
+        stream.process_batch(spark, landing.files, 0, contents, outputs)
+    stream.process_batch(spark, landing.files, 0, contents, outputs)
+    revenue = {r.month: float(r.calculated_revenue) for r in stream.streamed_monthly_net_revenue(spark, outputs).collect()}
+    assert revenue == {"2024-03": 5.0, "2024-04": 5.0}
+
+
+def test_resent_file_without_lines(spark):
+    rows = {"SALES_S01_20240305_T0001.csv": [line("B1", "2024-03-05")], "SALES_S01_20240305_T0001_V2.csv": []}
+    rows |= {"SALES_S02_20240305_T0001.csv": [], "SALES_S02_20240305_T0001_V2.csv": []}
+    plan = LoadPlan(make_landing(spark, csv={f: [STANDARD_HEADER, *lines] for f, lines in rows.items()}))
+    found = {r.resend_file[6:9]: (r.same, r.changed, r.added, r.missing) for r in resend_file_diff(plan.union(), plan.accepted()).collect()}
+    assert found == {"S01": (0, 0, 0, 1), "S02": (0, 0, 0, 0)}

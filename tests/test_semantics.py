@@ -106,7 +106,7 @@ def test_resend_loses_but_adds_new_lines(spark):
     lake = {r.line_no: (r.qty, r.source_file) for r in keep_first(plan.union()).collect()}
     assert lake[1] == (Decimal("2.000"), "SALES_S01_20240101_T0001.csv")
     assert lake[3][1] == "SALES_S01_20240101_T0001_V2.csv"
-    (d,) = resend_file_diff(plan.union()).collect()
+    (d,) = resend_file_diff(plan.union(), plan.accepted()).collect()
     assert (d.same, d.changed, d.added, d.missing) == (1, 1, 1, 0)
     (c,) = conflicting_duplicates(plan.union()).collect()
     assert (c.line_no, c.copies, c.versions, c.kept_file) == (1, 2, 2, "SALES_S01_20240101_T0001.csv")

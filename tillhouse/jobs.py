@@ -99,7 +99,9 @@ def conform_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_drops(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine list: rejected files and the first rule each breaks."""
-    return _plan(spark, root).rejected()
+    path = new_work_path(spark, "quarantine")
+    _plan(spark, root).rejected().write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def union_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -195,7 +197,9 @@ def conflicting_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def resend_file_diff(spark: SparkSession, root: str) -> DataFrame:
     """Resent files compared with their originals."""
-    return dedup.resend_file_diff(_plan(spark, root).union(distinct=False))
+    plan = _plan(spark, root)
+    plan = plan.with_checks(plan.file_checks().checkpoint())
+    return dedup.resend_file_diff(plan.union(distinct=False), plan.accepted())
 
 
 def reused_bill_numbers(spark: SparkSession, root: str) -> DataFrame:
@@ -259,7 +263,8 @@ def merge_new_drops(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF
     early, late = ingest.split_landing(_landing(spark, root), cutoff)
     path = new_work_path(spark, "lake")
     ingest.ingest_sales_lake(spark, early, path)
-    ingest.merge_new_drops(spark, late, path)
+    merged = ingest.merge_new_drops(spark, late, path)
+    merged.rejected.write.mode("append").parquet(f"{path}_rejected")
     return lake.read_lake(spark, path).select(*LAKE_COLUMNS)
 
 

@@ -90,10 +90,11 @@ def reused_bill_numbers(rows: DataFrame) -> DataFrame:
     return per_bill.where(F.col("dates") > 1)
 
 
-def resend_file_diff(rows: DataFrame) -> DataFrame:
+def resend_file_diff(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Compare every resent file ('_V2' stem) with its original, line by line.
 
-    Both files must be in ``rows`` (that is, valid).  Within each file a key's
+    ``files`` lists the valid files (``file_name``) and ``rows`` holds their
+    lines; a pair without any line has zero counts.  Within each file a key's
     first row by ``source_row`` represents it.  ``same`` counts keys in both
     files with equal business_date, ts, product_code, qty, unit_price and
     line_type (NULL equal to NULL), ``changed`` keys in both that differ,
@@ -101,7 +102,7 @@ def resend_file_diff(rows: DataFrame) -> DataFrame:
     original.
     """
     values = ["business_date", "ts", "product_code", "qty", "unit_price", "line_type"]
-    files = rows.select("source_file").distinct()
+    files = files.select(F.col("file_name").alias("source_file")).distinct()
     stem = F.regexp_replace(F.col("source_file"), r"[.][^.]*$", "")
     ext = F.regexp_extract(F.col("source_file"), r"([.][^.]*)$", 1)
     resends = files.where(stem.endswith("_V2")).select(
@@ -121,9 +122,10 @@ def resend_file_diff(rows: DataFrame) -> DataFrame:
     for v in values:
         equal = equal & F.col(f"r.{v}").eqNullSafe(F.col(f"o.{v}"))
     in_both = F.col("r").isNotNull() & F.col("o").isNotNull()
-    return per_key.groupBy("resend_file", "original_file").agg(
+    counts = per_key.groupBy("resend_file", "original_file").agg(
         F.count_if(in_both & equal).alias("same"),
         F.count_if(in_both & ~equal).alias("changed"),
         F.count_if(F.col("o").isNull()).alias("added"),
         F.count_if(F.col("r").isNull()).alias("missing"),
     )
+    return pairs.select("resend_file", "original_file").join(counts, ["resend_file", "original_file"], "left").na.fill(0)

@@ -187,6 +187,7 @@ def merge_new_drops(
     new_files: Landing,
     lake_root: str,
     zone: str = "UTC",
+    changes_path: str | None = None,
 ) -> MergeResult:
     """Upsert the lines of newly landed files into the lake at ``lake_root``.
 
@@ -196,6 +197,10 @@ def merge_new_drops(
     than its new winner (the key has no date), so both partitions change.
     Only partitions holding a changed line are rewritten; the others are not
     touched.  Rejected new files are skipped and returned.
+
+    ``changes_path`` names a folder that belongs to this merge alone.  The
+    changed partitions are added to it before the lake is written, so a merge
+    that is run again after a stop also returns those it changed before.
     """
     plan = LoadPlan(new_files, zone)
     plan = plan.with_checks(plan.file_checks().checkpoint(eager=True))
@@ -236,6 +241,9 @@ def merge_new_drops(
     kept = in_touched.join(lost, _null_safe(in_touched, lost, ident, "_l_"), "left_anti").select(*LAKE_COLUMNS)
     rewritten = kept.unionByName(gained.select(*LAKE_COLUMNS)).checkpoint(eager=True)
     emptied = _emptied_folders(read_lake(spark, lake_root), touched, rewritten)
+    if changes_path:
+        touched.write.mode("append").parquet(changes_path)
+        touched = spark.read.parquet(changes_path).distinct()
     write_lake(rewritten, lake_root, mode="partitions")
     empty_partitions(spark, emptied)
     return MergeResult(changed_partitions=touched, rejected=rejected)
