@@ -31,7 +31,7 @@ from tillhouse.llm.words import Words, mix, text_slices
 from tillhouse.session import new_work_path
 
 #: Distinct n-grams compared in one tile at most, unless a single pair has more.
-TILE_SHINGLES = 1 << 21
+TILE_SHINGLES = 1 << 23
 #: Bits of all bitmaps of a tile.
 _BITMAP_BITS = 1 << 29
 _MAX_SIZE = 1 << 40
