@@ -33,3 +33,21 @@ def test_odd_texts(spark):
     assert found[8].text.strip() == "" and found[8].n_removed == 20_000
     assert found[7].text.startswith("a b c d e. ")
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_passage_inserted_in_mid_sentence(spark):
+    # Made-up words: 18, 6, 16 and 14 of them. Only the two middle sentences stay whole in both texts.
+    head, *middle, tail = (" ".join(f"{k}{i}" for i in range(n)) + "." for k, n in (("a", 18), ("b", 6), ("c", 16), ("d", 14)))
+    passage = " ".join([head, *middle, tail[:-1]])
+    rows = [(1, f"own words {passage} go on here.", None, 0), (2, f"Another beginning with {passage} and another end.", None, 0)]
+    found = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[1].text == rows[0][1]
+    assert found[2].text == f"Another beginning with {head} {tail[:-1]} and another end."
+    assert found[2].n_removed == 2
+
+
+def test_long_passage_with_other_line_breaks(spark):
+    lines = [" ".join(f"{k}{i}" for i in range(10)) for k in "abc"]
+    rows = [(1, " ".join(lines), None, 0), (2, "\n".join(lines), None, 0)]
+    found = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert (found[1].text, found[2].text) == (rows[0][1], "")

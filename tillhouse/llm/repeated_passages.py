@@ -1,8 +1,8 @@
 """Removal of passages that repeat within and across documents.
 
-Every run of consecutive sentences that reaches a least length is hashed and compared over
-the whole corpus. The first place of each run is kept, and sentences covered by any later
-one are removed.
+Runs of consecutive sentences are hashed and compared over the whole corpus. Two or more
+sentences count as a passage from a few words on, a single one only when it is long. The first
+place of each run is kept, and sentences covered by any later one are removed.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.words import Words, mix, text_slices
 
-LEAST_WORDS = 25
+#: Words of a passage: of any number of sentences, and of two or more. The second is low because a passage
+#: that begins or ends in mid-sentence shares only the whole sentences between with its other copies.
+LEAST_WORDS, LEAST_WORDS_OF_SEVERAL = 25, 8
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -41,18 +43,23 @@ class _Sentences:
         self.start = np.flatnonzero(begins)
         self.first = np.searchsorted(self.start, words.first)
 
-    def runs(self, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def runs(self, least: int, least_of_several: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Text, first and last sentence (within the text) and hash of every run.
 
         From each sentence a run goes on to the next sentences, and one back to those before, until it has
-        ``least`` words: so every sentence of a repeated passage lies in a run that ends inside the passage.
+        ``least`` words, and others until they have two sentences and ``least_of_several`` words: so every
+        sentence of a repeated passage lies in a run that ends inside the passage.
         """
         text = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
         at = np.arange(len(text))
-        after = np.searchsorted(self.start, self.start[at] + least)
-        before = np.searchsorted(self.start, self.start[at + 1] - least, side="right") - 1
-        ahead, behind = after <= self.first[text + 1], before >= self.first[text]
-        begin, end = np.concatenate((at[ahead], before[behind])), np.concatenate((after[ahead], at[behind] + 1))
+        begins, ends = [], []
+        for words, sentences in ((least, 1), (least_of_several, 2)):
+            after = np.maximum(np.searchsorted(self.start, self.start[at] + words), at + sentences)
+            before = np.minimum(np.searchsorted(self.start, self.start[at + 1] - words, side="right") - 1, at + 1 - sentences)
+            ahead, behind = after <= self.first[text + 1], before >= self.first[text]
+            begins += [at[ahead], before[behind]]
+            ends += [after[ahead], at[behind] + 1]
+        begin, end = np.concatenate(begins), np.concatenate(ends)
         pairs = np.unique(np.stack((begin, end), 1), axis=0)
         begin, end = pairs[:, 0], pairs[:, 1]
         powers = _powers(_BASE, len(self.words.hashes))
@@ -79,9 +86,12 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
-def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, least_of_several: int = LEAST_WORDS_OF_SEVERAL) -> DataFrame:
     """Texts without the passages that occur earlier in the corpus: one row per input row.
 
+    A passage is a run of whole sentences: of ``least_words`` words, or of two or more sentences and
+    ``least_of_several`` words. Parts of sentences at the edges of a copy stay.
+
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. The earliest place is the one with the
     smallest ``doc_id`` and position; A-Z and a-z count as equal, and so does any white space. Returns
     ``doc_id``, ``text`` (a null text stays null), ``n_removed`` (sentences) and ``removed``, their first and
@@ -91,15 +101,15 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
 
     def hash_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            text, begin, end, hashes = _Sentences(part).runs(least_words)
+            text, begin, end, hashes = _Sentences(part).runs(least_words, least_of_several)
             ids = part.column("doc_id").take(pa.array(text))
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(hashes.view(np.int64)), pa.array(begin, pa.int32()), pa.array(end, pa.int32())], ["doc_id", "run", "begin", "end"]
             )
 
     runs = docs.where("doc_id is not null").mapInArrow(hash_runs, "doc_id long, run long, begin int, end int")
-    places = runs.groupBy("run").agg(F.min(F.struct("doc_id", "begin")).alias("kept"), F.max(F.struct("doc_id", "begin")).alias("last"))
-    repeated = runs.join(places.where("kept != last").select("run", "kept"), "run")
+    places = runs.groupBy("run").agg(F.min(F.struct("doc_id", "begin")).alias("kept"), F.count("*").alias("n"))
+    repeated = runs.join(places.where("n > 1").select("run", "kept"), "run")
     later = repeated.where(F.struct("doc_id", "begin") != F.col("kept"))
     removed = later.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("removed"))
 
