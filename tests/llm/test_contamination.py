@@ -34,6 +34,34 @@ def test_finds_planted_items_only(spark):
     assert all(0.8 <= r.similarity <= 1 for r in found)
 
 
+def test_finds_every_edited_item(spark):
+    rng = random.Random(11)
+
+    def words(n):
+        return [f"{'w' * rng.randrange(1, 9)}{rng.randrange(5000)}" for _ in range(n)]
+
+    def shingles(text):
+        return {tuple(text[i : i + 5]) for i in range(len(text) - 4)}
+
+    def weight(found):
+        return sum(min(255, sum(map(len, s))) for s in found)
+
+    items = [words(rng.randrange(46, 60)) for _ in range(50)]
+    rows, expected = [], {}
+    for i in range(1500):
+        item = items[i % 50]
+        edited = list(item)
+        edited[rng.randrange(len(item))] = "changed"
+        a, b = shingles(item), shingles(edited)
+        if weight(a & b) * 100 >= 80 * weight(a | b):
+            expected[i, i % 50] = round(weight(a & b) / weight(a | b), 9)
+        rows.append((i, " ".join(words(20) + edited + words(20)), None, 0))
+    bench = [(i, " ".join(item), None) for i, item in enumerate(items)]
+    found = find_benchmark_passages(spark.createDataFrame(rows, DOCS), spark.createDataFrame(bench, ITEMS)).collect()
+    assert 700 < len(expected) < 1500
+    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found} == expected
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b c d e f", None, 0)], DOCS), spark.createDataFrame([(1, "a b c d e f", None)], ITEMS)
     assert find_benchmark_passages(docs.limit(0), items).collect() == []

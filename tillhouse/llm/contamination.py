@@ -1,10 +1,9 @@
 """Benchmark passages inside training documents, with built-in column functions only.
 
-1. Five-word shingles that a document shares with a benchmark item place windows of
-   the item's size over the document, aligned to the item. No other window can be similar.
-2. Each window, and each item, gets a 64-bit SimHash of its weighted shingles. An index over
-   four 16-bit blocks of the items' fingerprints, with up to a quarter of the radius in flipped
-   bits per block, finds every item within the radius.
+1. A passage that is similar enough shares most of an item's weight in five-word shingles. So only
+   documents whose shingles, wherever they stand, hold that share of an item are looked at further.
+2. Five-word shingles that such a document shares with a benchmark item place windows of
+   the item's size over the document, aligned to the item.
 3. The exact weighted similarity of the shingles decides.
 
 A shingle weighs as much as its words have characters, so that runs of short function words
@@ -18,8 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SHINGLE, RADIUS, BLOCKS = 5, 15, 4
-_BLOCK_BITS = 64 // BLOCKS
+SHINGLE = 5
 _WEIGHT = 255
 
 
@@ -45,30 +43,10 @@ def _shingles(text: str) -> Column:
     return _let(coded, join)
 
 
-def _weight(shingles: Column) -> Column:
+def _weight(shingles: Column | str) -> Column:
     return F.aggregate(shingles, F.lit(0).cast("long"), lambda total, s: total + s.bitwiseAND(_WEIGHT))
 
 
-def _fingerprint(shingles: str) -> Column:
-    """Bit b is set when the shingles whose mixed hash has it weigh more than the others."""
-    mixed = F.transform(shingles, lambda s: F.struct(F.xxhash64(s).alias("h"), s.bitwiseAND(_WEIGHT).alias("w")))
-
-    def bits(m: Column) -> Column:
-        def bit(b: Column) -> Column:
-            lean = F.aggregate(m, F.lit(0).cast("long"), lambda t, s: t + F.when(F.call_function("getbit", s["h"], b) == 1, s["w"]).otherwise(-s["w"]))
-            return F.when(lean > 0, F.call_function("shiftleft", F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long"))
-
-        return F.aggregate(F.transform(F.sequence(F.lit(0), F.lit(63)), bit), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
-
-    return _let(mixed, bits)
-
-
-def _blocks(fingerprint: str) -> Column:
-    """Number and value of each block of a fingerprint."""
-    mask = (1 << _BLOCK_BITS) - 1
-    return F.array(*(F.struct(F.lit(b).alias("block"), F.shiftrightunsigned(fingerprint, b * _BLOCK_BITS).bitwiseAND(mask).alias("value")) for b in range(BLOCKS)))
-
-
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
     """Documents that hold a benchmark item, or one whose shingles are similar to ``percent`` / 100 or more.
 
@@ -77,30 +55,26 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int
     ``doc_id``, ``item_id``, ``start`` and ``n_words`` of the most similar window, and its ``similarity``. Null
     and empty texts, and items of fewer than five words, are never found. Repeated rows of one id count once.
     """
-    items = benchmark.where("item_id is not null").select("item_id", _shingles("text").alias("item")).where(F.size("item") > 0)
-    items = items.withColumn("item_print", _fingerprint("item")).checkpoint()
-    docs = docs.where("doc_id is not null").select("doc_id", _shingles("text").alias("shingles"))
+    items = benchmark.where("item_id is not null").select("item_id", _shingles("text").alias("item")).where(F.size("item") > 0).checkpoint()
+    docs = docs.where("doc_id is not null").select("doc_id", "text")
 
+    parts = items.withColumn("item", F.array_distinct("item")).select("item_id", _weight("item").alias("total"), F.explode("item").alias("shingle"))
+    shared = docs.select("doc_id", F.explode(F.array_distinct(_shingles("text"))).alias("shingle")).join(parts, "shingle")
+    near = shared.groupBy("doc_id", "item_id", "total").agg(F.sum(F.col("shingle").bitwiseAND(_WEIGHT)).alias("held"))
+    near = near.where(F.col("held") * 100 >= F.col("total") * percent).select("doc_id", "item_id").distinct().checkpoint()
+
+    docs = docs.join(near.select("doc_id"), "doc_id", "leftsemi").select("doc_id", _shingles("text").alias("shingles")).checkpoint()
     places = items.select(F.size("item").alias("size"), F.posexplode("item").alias("offset", "shingle")).distinct()
-    found = docs.select("doc_id", F.posexplode("shingles").alias("at", "shingle")).join(places.select("shingle").distinct(), "shingle", "leftsemi")
-    windows = found.join(places, "shingle").select("doc_id", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "size")
+    windows = docs.select("doc_id", F.posexplode("shingles").alias("at", "shingle")).join(places, "shingle")
+    windows = windows.select("doc_id", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "size")
     windows = windows.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("windows"))
     windows = docs.join(windows, "doc_id").select(
         "doc_id", F.explode(F.transform("windows", lambda w: F.struct(w["start"], F.slice("shingles", w["start"] + 1, w["size"]).alias("window")))).alias("w")
     )
-    windows = windows.select("doc_id", "w.*").withColumn("print", _fingerprint("window")).checkpoint()
-
-    flips = [f for f in range(1 << _BLOCK_BITS) if f.bit_count() <= RADIUS // BLOCKS]
-    index = items.select("item_id", "item_print", F.explode(_blocks("item_print")).alias("b"))
-    index = index.select("*", F.explode(F.array(*map(F.lit, flips))).alias("flip"))
-    index = index.select("item_id", "item_print", "b.block", F.col("b.value").bitwiseXOR(F.col("flip")).alias("value"))
-    prints = windows.select("print", F.explode(_blocks("print")).alias("b")).select("print", "b.*").distinct()
-    near = prints.join(index, ["block", "value"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    near = near.select("print", "item_id").distinct()
 
     common = _weight(F.array_intersect("window", "item"))
     similarity = common / _weight(F.array_union("window", "item"))
-    best = windows.join(near, "print").join(items.select("item_id", "item"), "item_id").withColumn("similarity", similarity)
+    best = windows.select("doc_id", "w.*").join(near, "doc_id").join(items.select("item_id", "item"), "item_id").withColumn("similarity", similarity)
     best = best.where(F.col("similarity") * 100 >= percent).groupBy("doc_id", "item_id").agg(
         F.max(F.struct("similarity", (-F.col("start")).alias("s"), (F.size("window") + SHINGLE - 1).alias("n_words"))).alias("m")
     )
