@@ -48,6 +48,17 @@ def test_same_groups_as_all_pairs(spark, size, percent):
     assert {tuple(r) for r in found} == all_pairs(rows, size, percent)
 
 
+def test_word_order_counts(spark):
+    """With five words, most runs also occur with their words in another order."""
+    rng = random.Random(3)
+    texts = ["a b c", "b a c", "c b a", "a b c d", "b a c d"]
+    texts += [" ".join(rng.choices("abcde", k=rng.randrange(1, 40))) for _ in range(150)]
+    rows = [(i, text, None, 0) for i, text in enumerate(texts)]
+    for size, percent in [(3, 90), (3, 50), (2, 60)]:
+        found = link_near_copies(spark.createDataFrame(rows, SCHEMA), size, percent).collect()
+        assert {tuple(r) for r in found} == all_pairs(rows, size, percent)
+
+
 def test_large_blocks_are_cut_into_tiles(spark, monkeypatch):
     monkeypatch.setattr("tillhouse.llm.ngram_join.TILE_SHINGLES", 700)
     rng = random.Random(5)

@@ -113,6 +113,6 @@ class Words:
         out = np.zeros(len(at), dtype=np.uint64)
         for k in range(size):
             word = self.hashes[at + k] if whole else self.hashes[np.minimum(at + k, len(self.hashes) - 1)]
-            step = mix(out + word) if k else word
+            step = mix(out * _ODD + word) if k else word
             out = step if whole else np.where(length > k, step, out)
         return out, first
