@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from tillhouse.llm import (
     backoff_scores,
     contamination,
+    hard_negatives,
     language_id,
+    lexical_search,
     ngram_join,
     packing,
     personal_data,
     quality_rules,
     repeated_passages,
     toxicity,
+    vector_groups,
 )
 
 
@@ -87,3 +90,23 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 def backoff_scores_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """How likely every document's words are by the word pairs of all others."""
     return backoff_scores.score_documents(_table(spark, root, "documents"))
+
+
+def similar_vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.95 or more."""
+    return vector_groups.link_similar_vectors(_table(spark, root, "embeddings"), least_cosine=0.95)
+
+
+def hard_negatives_of_anchors(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; every seventh gets a neighbouring label, to mix the classes."""
+    rows = _table(spark, root, "embeddings").where("label is not null and vec_id is not null and embedding is not null")
+    rows = rows.where(~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vector = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    rows = rows.select("vec_id", label.alias("label"), vector.alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows, rows.where("vec_id % 100 = 0"))
+
+
+def documents_for_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that answer each benchmark item best by its words."""
+    return lexical_search.search_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"), count=50)

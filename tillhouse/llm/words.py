@@ -8,6 +8,7 @@ word. A word is a longest run of bytes other than space and 0x09 to 0x0D.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _digits(lower: bool, letters: bool) -> np.ndarray:
+def _digits(lower: bool, letters: bool, numbers: bool) -> np.ndarray:
     """A 64-bit value for each byte; what separates words counts as zero."""
     code = np.arange(1, 257, dtype=np.uint64)
     if lower:
@@ -36,11 +37,11 @@ def _digits(lower: bool, letters: bool) -> np.ndarray:
     digits = mix(code * _ODD)
     digits[_SPACES] = 0
     if letters:
-        digits[[b for b in range(128) if not chr(b).isalpha()]] = 0
+        digits[[b for b in range(128) if not (chr(b).isalpha() or numbers and chr(b).isdigit())]] = 0
     return digits
 
 
-_DIGITS = {(lower, letters): _digits(lower, letters) for lower in (False, True) for letters in (False, True)}
+_DIGITS = {kind: _digits(*kind) for kind in product((False, True), repeat=3)}
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -72,12 +73,12 @@ class Words:
     ``hashes`` holds one 64-bit hash for every word of every text in order and
     ``starts`` the byte at which it begins in ``data``; the words of text ``i``
     are ``hashes[first[i]:first[i + 1]]``. ``lower`` reads A-Z as a-z;
-    ``letters`` also cuts words at ASCII digits and signs.
+    ``letters`` also cuts words at ASCII signs and, unless ``numbers`` keeps them, digits.
     """
 
-    def __init__(self, column: pa.Array, lower: bool = True, letters: bool = False):
+    def __init__(self, column: pa.Array, lower: bool = True, letters: bool = False, numbers: bool = False):
         self.data, self.bounds = text_bytes(column)
-        digits = _DIGITS[lower, letters][self.data]
+        digits = _DIGITS[lower, letters, numbers][self.data]
         inside = digits != 0
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
