@@ -60,7 +60,7 @@ def test_centres_cover_and_are_apart():
     from tillhouse.llm.hard_negatives import _cover, _distances
 
     points = np.random.default_rng(3).standard_normal((700, 3))
-    places = _cover(points, 2.0)
+    places = _cover(points, 4.0)
     for level in range(places.shape[1]):
         centres = np.unique(places[:, level])
         assert (places[centres, level] == centres).all()

@@ -32,7 +32,8 @@ from tillhouse.session import new_work_path
 BLOCK_ROWS = 8192
 #: Query rows that visit the index together; their vectors are sent to every task.
 QUERY_ROWS = 8192
-#: Levels of a tree below its root. The first has the length of the longest vector as its radius.
+#: Levels of a tree below its root. The first has half the length of the longest vector as its
+#: radius: wider nodes hold unrelated vectors, whose scores they hardly bound.
 _LEVELS = 4
 #: Nodes with no more points are not divided any further.
 _LEAF = 16
@@ -130,7 +131,7 @@ def _cover(points: np.ndarray, radius: float) -> np.ndarray:
     for level in range(_LEVELS):
         below = []
         for node in nodes:
-            centre = _net(points[node], radius / 2**level) if len(node) > _LEAF else np.zeros(len(node), np.int64)
+            centre = _net(points[node], radius / 2 ** (level + 1)) if len(node) > _LEAF else np.zeros(len(node), np.int64)
             places[node, level:] = node[centre][:, None]
             order = np.lexsort((np.arange(len(node)) != centre, centre))
             below += [node[part] for part in np.split(order, np.flatnonzero(np.diff(centre[order])) + 1) if len(part) > _LEAF]
@@ -180,8 +181,10 @@ class _Seek:
         return self.low if len(self.ids) < self.count else max(self.low, self.scores[-1])
 
     def take(self, scores: np.ndarray, ids: np.ndarray, labels: np.ndarray) -> None:
-        fit = (scores >= self.least()) & (scores <= self.high) & ((labels == self.label) == self.same) & (ids != self.anchor_id)
-        if fit.any():
+        fit = np.flatnonzero((scores >= self.least()) & (scores <= self.high))
+        if len(fit):
+            fit = fit[((labels[fit] == self.label) == self.same) & (ids[fit] != self.anchor_id)]
+        if len(fit):
             scores, ids = np.append(self.scores, scores[fit]), np.append(self.ids, ids[fit])
             best = np.lexsort((ids, -scores))[: self.count]
             self.scores, self.ids = scores[best], ids[best]
@@ -210,27 +213,31 @@ class _Trees:
             # Rounding must not make a radius too small.
             self.radii.append(np.maximum.reduceat(away, starts) * (1 + 1e-9) + 1e-6 * (np.diff(np.append(starts, len(path))) > 1))
 
-    def search(self, seek: _Seek, query: np.ndarray, size: float, tops: np.ndarray) -> None:
-        """Open nodes best first; ``tops`` are the scores of the centres of the first level."""
+        # Most nodes of the first level hold a single point; these are scored for many queries at once.
+        single = self.ends[0] - self.starts[0] == 1
+        alone, self.wide = self.starts[0][single], np.flatnonzero(~single)
+        self.alone = (self.points[alone], self.ids[alone], self.labels[alone])
+        self.centres = self.points[self.starts[0][self.wide]]
+
+    def search(self, seek: _Seek, query: np.ndarray, size: float, alone: np.ndarray, centres: np.ndarray) -> None:
+        """Open nodes best first, given the scores of the first level: single points and other centres."""
+        seek.take(alone, *self.alone[1:])
         waiting: list[tuple[float, int, int, int]] = []
-        self._open(seek, size, waiting, 0, 0, tops)
+        self._open(seek, size, waiting, 0, self.wide, centres)
         while waiting and -waiting[0][0] >= seek.least():
             _, level, start, end = heapq.heappop(waiting)
             if level == _LEVELS or end - start <= _LEAF:
                 seek.take(self.points[start:end] @ query, self.ids[start:end], self.labels[start:end])
             else:
-                first, last = np.searchsorted(self.starts[level], (start, end))
-                self._open(seek, size, waiting, level, first, self.points[self.starts[level][first:last]] @ query)
+                nodes = np.arange(*np.searchsorted(self.starts[level], (start, end)))
+                self._open(seek, size, waiting, level, nodes, self.points[self.starts[level][nodes]] @ query)
 
-    def _open(self, seek: _Seek, size: float, waiting: list, level: int, first: int, scores: np.ndarray) -> None:
-        """Score single points at once and queue the other nodes that may hold a row within the window."""
-        starts, ends = self.starts[level][first : first + len(scores)], self.ends[level][first : first + len(scores)]
-        single = ends - starts == 1
-        seek.take(scores[single], self.ids[starts[single]], self.labels[starts[single]])
-        spread = size * self.radii[level][first : first + len(scores)]
-        open_ = ~single & (scores + spread >= seek.least()) & (scores - spread <= seek.high)
-        for i in np.flatnonzero(open_).tolist():
-            heapq.heappush(waiting, (-float(scores[i] + spread[i]), level + 1, int(starts[i]), int(ends[i])))
+    def _open(self, seek: _Seek, size: float, waiting: list, level: int, nodes: np.ndarray, scores: np.ndarray) -> None:
+        """Queue the nodes that may hold a row within the window."""
+        spread = size * self.radii[level][nodes]
+        for i in np.flatnonzero((scores + spread >= seek.least()) & (scores - spread <= seek.high)).tolist():
+            start, end = self.starts[level][nodes[i]], self.ends[level][nodes[i]]
+            heapq.heappush(waiting, (-float(scores[i] + spread[i]), level + 1, int(start), int(end)))
 
 
 def _visit(index: DataFrame, rows: list, seeks: list[_Seek], length: float) -> DataFrame:
@@ -247,13 +254,12 @@ def _visit(index: DataFrame, rows: list, seeks: list[_Seek], length: float) -> D
             if not len(batch):
                 continue
             trees = _Trees(batch, length)
-            centres = trees.points[trees.starts[0]]
-            tops, start = None, -1
+            start = -1
             for seek, owner in zip(seeks, owners):
-                if tops is None or not start <= owner < start + len(tops):
+                if start != owner - owner % 128:
                     start = owner - owner % 128
-                    tops = vectors[start : start + 128] @ centres.T
-                trees.search(seek, vectors[owner], sizes[owner], tops[owner - start])
+                    alone, centres = (vectors[start : start + 128] @ points.T for points in (trees.alone[0], trees.centres))
+                trees.search(seek, vectors[owner], sizes[owner], alone[owner - start], centres[owner - start])
         found = [(s.anchor_id, s.seek_id, int(i), int(x)) for s in seeks for i, x in zip(s.ids, s.scores)]
         for start in range(0, len(found), 100_000):
             columns = map(pa.array, zip(*found[start : start + 100_000]))
