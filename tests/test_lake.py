@@ -144,3 +144,14 @@ def test_never_replaces_a_folder_it_did_not_write(spark, tmp_path):
     with pytest.raises(lake.NotALakeError):
         ingest.ingest_sales_lake(spark, small_landing(spark), str(foreign))
     assert (foreign / "keep.txt").read_text() == "made up for the test"
+
+
+def test_store_without_a_name(spark, tmp_path):
+    """A file name may leave the store empty; its partition reads back as an empty text."""
+    landing = make_landing(spark, {"SALES__20240101_T1.csv": [STANDARD_HEADER, "B1,1,P7,2,49.50,SALE,2024-01-01 10:00:00"]})
+    root = str(tmp_path / "lake")
+    ingest.ingest_sales_lake(spark, landing, root)
+    assert [(r.store, r.store_id) for r in lake.read_lake(spark, root).collect()] == [("", "")]
+    assert lake.read_partition(spark, root, "", 2024, 1).first().rows == 1
+    assert lake.partition_footprint(spark, root, "", 2024, 1).first().partition_files == 1
+    assert lake.written_partitions(spark, root).first().store == ""

@@ -280,3 +280,45 @@ def test_reading_a_real_landing_folder(spark, tmp_path):
         ("S06", 1, dt.datetime(2024, 1, 1, 10, 0)),
         ("S13", 1, dt.datetime(2024, 1, 1, 10, 0)),
     ]
+
+
+def test_loading_a_real_folder_reports_every_file(spark, tmp_path):
+    """Parquet files of several schemas, a broken one and files without bytes; the values are made up."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    import pytest
+
+    from tillhouse.plans.folder_load import load_landing_folder
+    from tillhouse.plans.ingest import RejectedFilesError
+    from tillhouse.plans.lake import read_lake
+
+    folder, lake = tmp_path / "landing", str(tmp_path / "lake")
+    folder.mkdir()
+    with pytest.raises(RuntimeError):
+        load_landing_folder(spark, str(folder), lake)
+    line = {"bill_no": ["B1"], "line_no": [1], "product_code": ["P7"], "qty": [2.0], "unit_price": [49.5], "line_type": ["SALE"]}
+    pq.write_table(pa.table({**line, "ts": [1704103200]}), folder / "SALES_S01_20240101_T1.parquet")
+    renamed = {"bill_no": ["B2", None], "line_no": [1.0, float("nan")], "item_code": ["P7", "P8"], "quantity": pa.array([1, 2]), "rate": [0.5, None], "type": ["SALE", None]}
+    pq.write_table(pa.table({**renamed, "txn_time": ["2024-01-01 10:00:00", None]}), folder / "SALES_S01_20240101_T2.parquet")
+    stamped = pa.array([dt.datetime(2024, 1, 1, 10)], pa.timestamp("us"))
+    pq.write_table(pa.table({**line, "ts": stamped}), folder / "SALES_S02_20240101_T1.parquet")
+    (folder / "SALES_S02_20240101_T2.parquet").write_bytes(b"not a table")
+    (folder / "SALES_S01_20240101_T1.csv").write_text(STANDARD_HEADER + "\nB1,1,P7,2,49.50,SALE,2024-01-01 10:00:00\nB1,1,P7,3,49.50,SALE,\n")
+    (folder / "SALES_S03_20240101_T1.csv").write_bytes(b"")
+    (folder / "notes.txt").write_bytes(b"")
+    report = {tuple(r)[0][6:-4].rstrip("."): tuple(r)[1:] for r in load_landing_folder(spark, str(folder), lake).collect()}
+    assert report == {
+        "S01_20240101_T1.par": ("loaded", None, 1, 0),
+        "S01_20240101_T1": ("loaded", None, 2, 1),
+        "S01_20240101_T2.par": ("loaded", None, 2, 2),
+        "S02_20240101_T1.par": ("loaded", None, 1, 1),
+        "S02_20240101_T2.par": ("rejected", "bad_value", 0, 0),
+        "S03_20240101_T1": ("rejected", "empty", 0, 0),
+    }
+    columns = ["store", "bill_no", "line_no", "ts", "unit_price"]
+    lines = sorted(read_lake(spark, lake).select(columns).collect(), key=str)
+    with pytest.raises(RejectedFilesError):
+        load_landing_folder(spark, str(folder), lake, strict=True)
+    assert len(lines) == 4
+    assert sorted(read_lake(spark, lake).select(columns).collect(), key=str) == lines
+    assert {r[3] for r in lines} == {dt.datetime(2024, 1, 1, 10), None}

@@ -20,7 +20,19 @@ from tillhouse.operators import anomalies, dedup
 from tillhouse.operators.normalize import LoadPlan
 from tillhouse.operators.temporal import effective_price_join as _price_join
 from tillhouse.operators.temporal import product_version_join as _version_join
-from tillhouse.plans import audit, ingest, lake, reconcile, reports, warehouse
+from tillhouse.plans import (
+    audit,
+    baskets,
+    coverage,
+    forecast,
+    ingest,
+    lake,
+    reconcile,
+    refresh,
+    reports,
+    restatements,
+    warehouse,
+)
 from tillhouse.schema import EPOCH, LAKE_COLUMNS, SEMICOLON, STANDARD, UNION_COLUMNS
 from tillhouse.session import new_work_path
 from tillhouse.sources import master
@@ -48,8 +60,7 @@ def _load_lines(spark: SparkSession, root: str) -> DataFrame:
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     """Lake lines as reports see them: the published lake, with its path columns."""
     path, _ = loaded_lake(spark, root)
-    # An empty store id has no value in a path.
-    return lake.read_lake(spark, path).withColumn("store", F.coalesce("store", "store_id"))
+    return lake.read_lake(spark, path)
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -58,13 +69,16 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 # --- shared lake load ------------------------------------------------------
 
-_loads: dict[tuple[str, str], tuple[str, DataFrame]] = {}
+_loads: dict[tuple, tuple[str, DataFrame]] = {}
 _loads_lock = threading.Lock()
 
 
 def loaded_lake(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
     """Path of a lake loaded (tolerant mode) from ``root``, and its load summary."""
-    key = (spark.sparkContext.applicationId, root)
+    # A file that lands or changes gives another key, and so a new load.
+    listed = F.xxhash64("file_name", "size_bytes", "modified_at").cast("decimal(38,0)")
+    state = _t(spark, root, "drop_files").agg(F.count("*"), F.sum(listed)).first()
+    key = (spark.sparkContext.applicationId, root, *state)
     with _loads_lock:
         if key not in _loads:
             path = new_work_path(spark, "lake")
@@ -428,52 +442,48 @@ def price_revision_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 # --- star schema -----------------------------------------------------------
 
-_stars: dict[tuple[str, str], str] = {}
-
 
-def _warehouse_root(spark: SparkSession, root: str) -> str:
-    key = (spark.sparkContext.applicationId, root)
-    with _loads_lock:
-        if key not in _stars:
-            _stars[key] = new_work_path(spark, "warehouse")
-        return _stars[key]
+def _warehouse_root(spark: SparkSession) -> str:
+    """A folder of its own for every build, so that earlier results stay readable."""
+    return new_work_path(spark, "warehouse")
 
 
-def build_dim_store(spark: SparkSession, root: str) -> DataFrame:
+def build_dim_store(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
     """Store dimension, written as dim_store."""
-    return warehouse.build_dim_store(_t(spark, root, "stores"), _warehouse_root(spark, root))
+    return warehouse.build_dim_store(_t(spark, root, "stores"), into or _warehouse_root(spark))
 
 
-def build_dim_category(spark: SparkSession, root: str) -> DataFrame:
+def build_dim_category(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
     """Category dimension, written as dim_category."""
-    return warehouse.build_dim_category(_t(spark, root, "product_categories"), _warehouse_root(spark, root))
+    return warehouse.build_dim_category(_t(spark, root, "product_categories"), into or _warehouse_root(spark))
 
 
-def build_dim_product(spark: SparkSession, root: str) -> DataFrame:
+def build_dim_product(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
     """Product dimension with every version, written as dim_product."""
-    return warehouse.build_dim_product(_t(spark, root, "products"), _warehouse_root(spark, root))
+    return warehouse.build_dim_product(_t(spark, root, "products"), into or _warehouse_root(spark))
 
 
-def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
+def build_price_history(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
+    """One version and list price per product and day, written as dim_price."""
+    return warehouse.build_dim_price(_t(spark, root, "products"), _t(spark, root, "price_revisions"), into or _warehouse_root(spark))
+
+
+def build_dim_date(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
     """Calendar dimension over the lake's business dates, written as dim_date."""
-    path, _ = loaded_lake(spark, root)
-    return warehouse.build_dim_date(lake.read_lake(spark, path), _warehouse_root(spark, root))
+    return warehouse.build_dim_date(_lines(spark, root), into or _warehouse_root(spark))
 
 
-def build_fact_sales(spark: SparkSession, root: str) -> DataFrame:
+def build_fact_sales(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
     """Line-level fact table from the lake, written as fact_sales."""
-    path, _ = loaded_lake(spark, root)
-    return warehouse.build_fact_sales(lake.read_lake(spark, path).select(*LAKE_COLUMNS), _warehouse_root(spark, root))
+    return warehouse.build_fact_sales(_lines(spark, root).select(*LAKE_COLUMNS), into or _warehouse_root(spark))
 
 
 def star_table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the five star tables after building them all."""
-    build_dim_store(spark, root)
-    build_dim_product(spark, root)
-    build_dim_category(spark, root)
-    build_dim_date(spark, root)
-    build_fact_sales(spark, root)
-    return warehouse.star_table_counts(spark, _warehouse_root(spark, root))
+    into = _warehouse_root(spark)
+    for build in (build_dim_store, build_dim_product, build_dim_category, build_dim_date, build_fact_sales):
+        build(spark, root, into)
+    return warehouse.star_table_counts(spark, into)
 
 
 def fact_lake_consistency(spark: SparkSession, root: str) -> DataFrame:
@@ -481,3 +491,39 @@ def fact_lake_consistency(spark: SparkSession, root: str) -> DataFrame:
     path, _ = loaded_lake(spark, root)
     facts = build_fact_sales(spark, root)
     return warehouse.fact_lake_consistency(lake.read_lake(spark, path), facts)
+
+
+# --- upkeep and explanation --------------------------------------------------
+
+
+def nightly_refresh(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Build all tables from the files landed before ``cutoff``, then refresh them with the rest; figures per month."""
+    early, late = ingest.split_landing(_landing(spark, root), cutoff)
+    path, ledger = new_work_path(spark, "refreshed"), _t(spark, root, "finance_ledger")
+    refresh.build_all(spark, early, ledger, path)
+    return refresh.refresh(spark, late, ledger, path)
+
+
+def revenue_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Net revenue of every month as it stood at each month end."""
+    return restatements.revenue_as_known(_landing(spark, root))
+
+
+def explain_ledger_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Each ledger month's gap to the calculated revenue, split by cause."""
+    return restatements.explain_ledger_gap(_landing(spark, root), _t(spark, root, "finance_ledger"))
+
+
+def missing_store_days(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of days without a usable file from a store."""
+    return coverage.missing_store_days(_landing(spark, root), _t(spark, root, "stores"))
+
+
+def bought_together(spark: SparkSession, root: str, min_bills: int = 10) -> DataFrame:
+    """Pairs of products that share many bills."""
+    return baskets.bought_together(_lines(spark, root), min_bills)
+
+
+def forecast_store_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue of every store over the last four weeks, forecast and actual."""
+    return forecast.forecast_store_revenue(_lines(spark, root))

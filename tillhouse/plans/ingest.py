@@ -36,6 +36,7 @@ from tillhouse.plans.lake import (
     mark_written,
     partition_checksums,
     read_lake,
+    scan_lake,
     with_partition_columns,
     write_lake,
 )
@@ -211,7 +212,7 @@ def merge_new_drops(
     # line.  Joining on the path column lets Spark skip the other stores' files.
     # A path has no empty value: an empty store id reads back as NULL.
     stores = incoming.select(F.nullif("store_id", F.lit("")).alias("_store")).distinct()
-    lake = read_lake(spark, lake_root)
+    lake = scan_lake(spark, lake_root)
     lake = lake.join(stores, lake["store"].eqNullSafe(stores["_store"]), "left_semi")
     existing = lake.select(*LAKE_COLUMNS)
 
@@ -240,7 +241,7 @@ def merge_new_drops(
     in_touched = placed.join(changed, _null_safe(placed, changed, PARTITION_COLUMNS, "_t_"), "left_semi")
     kept = in_touched.join(lost, _null_safe(in_touched, lost, ident, "_l_"), "left_anti").select(*LAKE_COLUMNS)
     rewritten = kept.unionByName(gained.select(*LAKE_COLUMNS)).checkpoint(eager=True)
-    emptied = _emptied_folders(read_lake(spark, lake_root), touched, rewritten)
+    emptied = _emptied_folders(scan_lake(spark, lake_root), touched, rewritten)
     if changes_path:
         touched.write.mode("append").parquet(changes_path)
         touched = spark.read.parquet(changes_path).distinct()

@@ -158,16 +158,22 @@ def write_lake(lines: DataFrame, root: str, mode: str = "overwrite") -> None:
     writer.parquet(root)
 
 
-def empty_partitions(spark: SparkSession, folders: Iterable[str]) -> None:
-    """Replace the files of lake partitions that have lost every line by an empty one.
+def empty_partitions(spark: SparkSession, folders: Iterable[str], stored: T.StructType | None = None) -> None:
+    """Replace the files of partitions that have lost every row by an empty one.
 
-    A partition-wise overwrite leaves partitions without new lines as they were.
+    A partition-wise overwrite leaves partitions without new rows as they were. ``stored`` is the
+    schema of the files, by default that of the lake.
     """
-    stored = T.StructType([f for f in LAKE_READ_SCHEMA if f.name in LAKE_COLUMNS])
+    stored = stored or T.StructType([f for f in LAKE_READ_SCHEMA if f.name in LAKE_COLUMNS])
     for folder in folders:
         spark.createDataFrame([], stored).coalesce(1).write.mode("overwrite").parquet(folder)
 
 
+def scan_lake(spark: SparkSession, root: str) -> DataFrame:
+    """The stored lake as its paths have it: an empty store id has no value in a path, so ``store`` is NULL."""
+    return spark.read.schema(LAKE_READ_SCHEMA).option("basePath", root).parquet(root)
+
+
 def read_lake(spark: SparkSession, root: str) -> DataFrame:
     """The lake's ten columns plus ``year``, ``month`` (INT) and ``store`` from the path.
 
@@ -175,15 +181,17 @@ def read_lake(spark: SparkSession, root: str) -> DataFrame:
     ``spark.hadoop.fs.s3a.*`` settings (endpoint, path-style access, TLS) on
     the session.
     """
-    return spark.read.schema(LAKE_READ_SCHEMA).option("basePath", root).parquet(root)
+    # A filter on store still skips whole partitions: the expression only needs the path.
+    return scan_lake(spark, root).withColumn("store", F.coalesce("store", F.lit("")))
 
 
 def written_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Rows and files of every partition of a written lake."""
-    return read_lake(spark, root).groupBy(*PARTITION_COLUMNS).agg(
+    counts = scan_lake(spark, root).groupBy(*PARTITION_COLUMNS).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.col("_metadata.file_path")).alias("files"),
     )
+    return counts.withColumn("store", F.coalesce("store", F.lit("")))
 
 
 def read_partition(spark: SparkSession, root: str, store: str = "S01", year: int = 2024, month: int = 10) -> DataFrame:
@@ -217,7 +225,7 @@ def partition_footprint(spark: SparkSession, root: str, store: str = "S01", year
             "length",
             F.col("year").cast("int").alias("year"),
             F.col("month").cast("int").alias("month"),
-            F.col("store").cast("string").alias("store"),
+            F.coalesce(F.col("store").cast("string"), F.lit("")).alias("store"),
         )
     )
     hit = (F.col("year") == year) & (F.col("month") == month) & (F.col("store") == store)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import month_of
+from tillhouse.operators.price_history import price_history
 from tillhouse.plans.lake import check_replaceable, mark_written
 from tillhouse.schema import LAKE_COLUMNS
 
@@ -89,6 +90,10 @@ def build_dim_product(products: DataFrame, warehouse_root: str) -> DataFrame:
     return _replace(dim_product(products), warehouse_root, "dim_product")
 
 
+def build_dim_price(products: DataFrame, price_revisions: DataFrame, warehouse_root: str) -> DataFrame:
+    return _replace(price_history(products, price_revisions), warehouse_root, "dim_price")
+
+
 def build_dim_date(lines: DataFrame, warehouse_root: str) -> DataFrame:
     return _replace(dim_date(lines), warehouse_root, "dim_date")
 
