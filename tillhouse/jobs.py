@@ -130,22 +130,22 @@ def normalize_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 def read_csv_standard(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the accepted standard-dialect CSV files."""
-    return _plan(spark, root).union(dialects=[STANDARD], formats=("csv",))
+    return LoadPlan(_landing(spark, root), dialects=[STANDARD], formats=["csv"]).union()
 
 
 def read_csv_semicolon(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the accepted semicolon-dialect CSV files."""
-    return _plan(spark, root).union(dialects=[SEMICOLON], formats=("csv",))
+    return LoadPlan(_landing(spark, root), dialects=[SEMICOLON], formats=["csv"]).union()
 
 
 def read_csv_epoch(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the accepted epoch-dialect CSV files."""
-    return _plan(spark, root).union(dialects=[EPOCH], formats=("csv",))
+    return LoadPlan(_landing(spark, root), dialects=[EPOCH], formats=["csv"]).union()
 
 
 def read_parquet_drop(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the accepted Parquet files."""
-    return _plan(spark, root).union(formats=("parquet",))
+    return LoadPlan(_landing(spark, root), formats=["parquet"]).union()
 
 
 def read_master_table(spark: SparkSession, root: str) -> DataFrame:
@@ -212,7 +212,6 @@ def conflicting_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def resend_file_diff(spark: SparkSession, root: str) -> DataFrame:
     """Resent files compared with their originals."""
     plan = _plan(spark, root)
-    plan = plan.with_checks(plan.file_checks().checkpoint())
     return dedup.resend_file_diff(plan.union(distinct=False), plan.accepted())
 
 

@@ -17,17 +17,17 @@ Only the names of rejected files are aggregated; lines stay distributed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizing import DEFAULT_BROADCAST_ROWS
-
 from tillhouse.schema import UNION_COLUMNS
+from tillhouse.session import stored
 from tillhouse.sources.landing import Landing, file_manifest, with_name_metadata
 from tillhouse.sources.store_files import (
+    VALUE_FIELDS,
     csv_layouts,
     missing_required,
     parse_csv_lines,
@@ -48,84 +48,52 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def csv_data_lines(landing: Landing, distinct: bool = True) -> DataFrame:
-    """Data lines (after the header) of the landed files.
-
-    With ``distinct`` copies of a line collapse to one row.  A caller whose
-    result cannot change under repeated copies (a first-wins deduplication,
-    a "has any" test) can skip that shuffle.
-    """
-    data = landing.lines.where(F.col("line_index") >= 1).select("file_name", "line_index", "text")
-    return data.distinct() if distinct else spread(data)
-
-
-@dataclass(frozen=True)
 class LoadPlan:
-    """Everything a load derives from a landing folder, as lazy DataFrames.
+    """Everything a load derives from a landing folder.
 
-    ``checks``, when given, is a materialised :meth:`file_checks` result that
-    later steps reuse instead of validating the files again.
+    Each file's text is parsed once, into a stored table of typed lines; validation and all results
+    read that table. ``dialects`` and ``formats`` restrict the files that are parsed.
     """
 
-    landing: Landing
-    zone: str = "UTC"
-    checks: DataFrame | None = None
-
-    def with_checks(self, checks: DataFrame) -> "LoadPlan":
-        return LoadPlan(self.landing, self.zone, checks)
+    def __init__(
+        self, landing: Landing, zone: str = "UTC", dialects: Sequence[str] | None = None, formats: Sequence[str] = ("csv", "parquet")
+    ):
+        self.landing = landing
+        self.zone = zone
+        self._dialects = dialects
+        self._formats = formats
 
     def manifest(self) -> DataFrame:
-        return file_manifest(self.landing.files)
+        return file_manifest(self.landing.files).where(F.col("format").isin(*self._formats))
 
     @cached_property
-    def file_tables_are_small(self) -> bool:
-        """Whether per-file tables may be broadcast.
-
-        Every per-file table (layouts, checks, accepted files) has at most one
-        row per listed file, so the listing's row count bounds them all.
-        """
-        return self.manifest().limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
-
-    def per_file(self, df: DataFrame) -> DataFrame:
-        """``df``, a table with at most one row per listed file, hinted for broadcast when small.
-
-        Line-level data is then never the side Spark copies, whatever the
-        size estimates of the inputs say.
-        """
-        return F.broadcast(df) if self.file_tables_are_small else df
+    def _layouts(self) -> DataFrame:
+        layouts = csv_layouts(self.landing.lines)
+        return stored(layouts.where(F.col("dialect").isin(*self._dialects)) if self._dialects else layouts, "layouts")
 
     def layouts(self) -> DataFrame:
-        return csv_layouts(self.landing.lines)
-
-    def parsed_csv(self, distinct: bool = True) -> DataFrame:
-        return parse_csv_lines(csv_data_lines(self.landing, distinct), self.per_file(self.layouts()), self.zone)
+        """One row per CSV file with a header (see :func:`csv_layouts`)."""
+        return self._layouts
 
-    def parsed_parquet(self) -> DataFrame:
-        return parse_parquet_records(self.landing.records, self.zone)
-
-    def files_with_bad_values(self) -> DataFrame:
-        """Names of files holding at least one bad line or row.
-
-        An aggregation per file (combined map-side, so a huge file costs one
-        row per task) rather than a filter on the flag: a filter would be
-        pushed below the projection and re-run the field split once per
-        referenced field.
-        """
-        flags = self.parsed_csv(distinct=False).select("file_name", "bad_value").unionByName(
-            self.parsed_parquet().select("file_name", "bad_value")
-        )
-        per_file = flags.groupBy("file_name").agg(F.max("bad_value").alias("has_bad_value"))
-        return per_file.where(F.col("has_bad_value"))
+    @cached_property
+    def _parsed(self) -> DataFrame:
+        """Typed lines of all files, ``line`` being their position from 1."""
+        parts = []
+        if "csv" in self._formats:
+            data = self.landing.lines.where(F.col("line_index") >= 1).select("file_name", "line_index", "text")
+            parts.append(parse_csv_lines(spread(data), self.layouts(), self.zone).withColumn("line", F.col("line_index").cast("int")))
+        if "parquet" in self._formats:
+            records = parse_parquet_records(self.landing.records, self.zone)
+            parts.append(records.withColumn("line", (F.col("row_index") + 1).cast("int")))
+        parts = [p.select("file_name", "line", *VALUE_FIELDS, "raw_ts", "bad_value") for p in parts]
+        return stored(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]), "parsed-lines")
 
-    def file_checks(self) -> DataFrame:
-        """One row per manifest file with its name metadata, layout and reject reason."""
-        if self.checks is not None:
-            return self.checks
-        checked = (
-            with_name_metadata(self.manifest())
-            .join(self.layouts(), "file_name", "left")
-            .join(self.files_with_bad_values(), "file_name", "left")
+    @cached_property
+    def _checks(self) -> DataFrame:
+        lines = self._parsed.groupBy("file_name").agg(
+            F.max("bad_value").alias("has_bad_value"), F.count(F.lit(1)).alias("_rows"), F.max("line").cast("bigint").alias("_last")
         )
+        checked = with_name_metadata(self.manifest()).join(self.layouts(), "file_name", "left").join(lines, "file_name", "left")
         is_csv = F.col("format") == "csv"
         reason = (
             F.when(~F.col("has_three_tokens") | F.col("business_date").isNull(), F.lit("bad_name"))
@@ -133,7 +101,14 @@ class LoadPlan:
             .when(is_csv & missing_required(), F.lit("missing_column"))
             .when(F.coalesce(F.col("has_bad_value"), F.lit(False)), F.lit("bad_value"))
         )
-        return checked.withColumn("reason", reason).drop("has_bad_value")
+        # A line table holds every position of a CSV file and copies only repeat one.
+        count = F.coalesce(F.when(is_csv, F.col("_last")).otherwise(F.col("_rows")), F.lit(0))
+        checked = checked.withColumns({"reason": reason, "n_lines": count, "has_copies": F.coalesce(F.col("_rows") > count, F.lit(False))})
+        return stored(checked.drop("has_bad_value", "_rows", "_last"), "file-checks")
+
+    def file_checks(self) -> DataFrame:
+        """One row per manifest file: name metadata, layout, ``reason`` if rejected and ``n_lines``, its data lines."""
+        return self._checks
 
     def rejected(self) -> DataFrame:
         """Quarantine list: ``file_name`` and the first rule broken."""
@@ -141,73 +116,30 @@ class LoadPlan:
 
     def accepted(self) -> DataFrame:
         """Files a load takes, with store, business date and format."""
-        return (
-            self.file_checks()
-            .where(F.col("reason").isNull())
-            .select("file_name", "format", "dialect", "store_id", "business_date")
-        )
+        files = self.file_checks().where(F.col("reason").isNull())
+        if self._dialects:
+            files = files.where(F.col("dialect").isin(*self._dialects))
+        return files.select("file_name", "format", "dialect", "store_id", "business_date", "n_lines", "has_copies")
 
-    def union(
-        self,
-        distinct: bool = True,
-        dialects: list[str] | None = None,
-        formats=("csv", "parquet"),
-        with_raw_ts: bool = False,
-    ) -> DataFrame:
+    def union(self, distinct: bool = True, with_raw_ts: bool = False) -> DataFrame:
         """Canonical lines of every accepted file (see :func:`union_sources`).
 
-        ``dialects`` and ``formats`` restrict the files read; ``with_raw_ts``
-        adds the timestamp field as written (``raw_ts``).
+        A caller whose result cannot change under copies of a line, such as a first-wins
+        deduplication, can keep them with ``distinct=False``. ``with_raw_ts`` adds the timestamp
+        field as written (``raw_ts``).
         """
-        extra = ["raw_ts"] if with_raw_ts else []
-        accepted = self.accepted()
-        parts = []
-        if "csv" in formats:
-            files = accepted.where(F.col("format") == "csv")
-            if dialects is not None:
-                files = files.where(F.col("dialect").isin(*dialects))
-            csv = self.parsed_csv(distinct).join(
-                self.per_file(files.select("file_name", "store_id", "business_date")), "file_name"
-            )
-            parts.append(
-                csv.select(
-                    "store_id",
-                    "business_date",
-                    "ts",
-                    "bill_no",
-                    "line_no",
-                    "product_code",
-                    "qty",
-                    "unit_price",
-                    "line_type",
-                    F.col("file_name").alias("source_file"),
-                    F.col("line_index").cast("int").alias("source_row"),
-                    *extra,
-                )
-            )
-        if "parquet" in formats:
-            files = accepted.where(F.col("format") == "parquet").select("file_name", "store_id", "business_date")
-            pq = self.parsed_parquet().join(self.per_file(files), "file_name")
-            parts.append(
-                pq.select(
-                    "store_id",
-                    "business_date",
-                    "ts",
-                    "bill_no",
-                    "line_no",
-                    "product_code",
-                    "qty",
-                    "unit_price",
-                    "line_type",
-                    F.col("file_name").alias("source_file"),
-                    (F.col("row_index") + 1).cast("int").alias("source_row"),
-                    *extra,
-                )
-            )
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.select(*UNION_COLUMNS, *extra)
+        files = self.accepted().select("file_name", "store_id", "business_date", "has_copies")
+        columns = [*UNION_COLUMNS, *(["raw_ts"] if with_raw_ts else [])]
+
+        def lines_of(files: DataFrame) -> DataFrame:
+            named = self._parsed.join(files, "file_name").withColumnsRenamed({"file_name": "source_file", "line": "source_row"})
+            return named.select(*columns)
+
+        if not distinct:
+            return lines_of(files)
+        # Only the lines of files that hold copies are shuffled to drop them.
+        copied = lines_of(files.where("has_copies")).dropDuplicates(["source_file", "source_row"])
+        return lines_of(files.where("not has_copies")).unionByName(copied)
 
 
 def validate_drops(landing: Landing, zone: str = "UTC") -> DataFrame:

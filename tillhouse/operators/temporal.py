@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizing import broadcast_if_small
 
 
 def _in_force(day: Column, start: Column, end: Column, null_end_open: bool) -> Column:
@@ -33,14 +32,12 @@ def product_version_join(
     Keeps the line columns in ``keep`` (all by default) and adds
     ``product_sk`` and ``category_id``.
     """
-    versions = broadcast_if_small(
-        products.select(
-            F.col("product_code").alias("_code"),
-            "product_sk",
-            "category_id",
-            "valid_from",
-            "valid_to",
-        )
+    versions = products.select(
+        F.col("product_code").alias("_code"),
+        "product_sk",
+        "category_id",
+        "valid_from",
+        "valid_to",
     )
     cond = (lines["product_code"] == versions["_code"]) & _in_force(
         lines["business_date"], versions["valid_from"], versions["valid_to"], null_end_open
@@ -59,13 +56,11 @@ def effective_price_join(
     Adds ``effective_from`` and ``selling_price``; repeated revision rows
     give one row each.
     """
-    prices = broadcast_if_small(
-        price_revisions.select(
-            F.col("product_sk").alias("_sk"),
-            "selling_price",
-            "effective_from",
-            "effective_to",
-        )
+    prices = price_revisions.select(
+        F.col("product_sk").alias("_sk"),
+        "selling_price",
+        "effective_from",
+        "effective_to",
     )
     cond = (versioned["product_sk"] == prices["_sk"]) & _in_force(
         versioned["business_date"], prices["effective_from"], prices["effective_to"], null_end_open

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.fields import raw_field_at, split_raw_by
-from tillhouse.operators.sizing import broadcast_if_small
-from tillhouse.operators.normalize import LoadPlan, spread
+from tillhouse.operators.normalize import spread
 from tillhouse.operators.temporal import effective_price_join, product_version_join
+from tillhouse.session import stored
 from tillhouse.sources.landing import Landing, file_manifest, with_name_metadata
 from tillhouse.sources.store_files import csv_layouts
 
@@ -22,12 +22,11 @@ LINE_ID = ["store_id", "bill_no", "line_no", "business_date"]
 
 def _profile(landing: Landing, rename_aliases: bool) -> tuple[DataFrame, DataFrame]:
     """Per-file status of the manifest CSV files, and the layouts used."""
-    plan = LoadPlan(landing)
     files = file_manifest(landing.files).where(F.col("format") == "csv").select("file_name")
-    layouts = csv_layouts(landing.lines, rename_aliases=rename_aliases)
+    layouts = stored(csv_layouts(landing.lines, rename_aliases=rename_aliases), "layouts")
     data = (
         spread(landing.lines.where(F.col("line_index") >= 1).select("file_name", "line_index", "text"))
-        .join(plan.per_file(layouts.select("file_name", "separator")), "file_name")
+        .join(layouts.select("file_name", "separator"), "file_name")
         .select("file_name", "line_index", F.size(split_raw_by(F.col("text"), F.col("separator"))).alias("width"))
     )
     # A line table holds every line position of a file and copies repeat a
@@ -75,9 +74,7 @@ def line_type_counts(landing: Landing, rename_aliases: bool = False) -> DataFram
     """
     audit, layouts = _profile(landing, rename_aliases)
     ok = audit.where(F.col("status") == "ok").select("file_name")
-    usable = LoadPlan(landing).per_file(
-        layouts.join(ok, "file_name", "left_semi").select("file_name", "separator", "pos_line_type")
-    )
+    usable = stored(layouts.join(ok, "file_name", "left_semi").select("file_name", "separator", "pos_line_type"), "layouts")
     lines = (
         landing.lines.where(F.col("line_index") >= 1)
         .select("file_name", "line_index", "text")
@@ -115,7 +112,7 @@ def after_midnight_lines(lines: DataFrame) -> DataFrame:
 
 def orphan_store_lines(lines: DataFrame, stores: DataFrame) -> DataFrame:
     """Lines of stores missing from the store master, per store."""
-    known = broadcast_if_small(stores.select("store_id").distinct())
+    known = stores.select("store_id").distinct()
     return (
         lines.join(known, "store_id", "left_anti")
         .groupBy("store_id")
@@ -139,7 +136,7 @@ def unmatched_product_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
         .select(*[F.col(c).alias(f"_m_{c}") for c in LINE_ID])
         .distinct()
     )
-    codes = broadcast_if_small(products.select(F.col("product_code").alias("_code")).distinct())
+    codes = products.select(F.col("product_code").alias("_code")).distinct()
     unmatched = base.join(matched, [base[c].eqNullSafe(matched[f"_m_{c}"]) for c in LINE_ID], "left_anti")
     known = unmatched.join(codes, unmatched["product_code"] == codes["_code"], "left_semi").withColumn(
         "reason", F.lit("no_version_on_date")

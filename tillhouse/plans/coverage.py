@@ -20,7 +20,7 @@ def missing_store_days(landing: Landing, stores: DataFrame, zone: str = "UTC") -
 
     Gaps lie between neighbouring delivery days, so no calendar of stores and days is built.
     """
-    checks = LoadPlan(landing, zone).file_checks().select("store_id", "business_date", "reason").checkpoint()
+    checks = LoadPlan(landing, zone).file_checks().select("store_id", "business_date", "reason")
     delivered = checks.where("reason is null").select("store_id", F.col("business_date").alias("day")).distinct()
     first, last = delivered.agg(F.min("day"), F.max("day")).first()
     if first is None:

@@ -71,29 +71,8 @@ def lake_lines(plan: LoadPlan) -> DataFrame:
 
 
 def union_row_count(plan: LoadPlan) -> DataFrame:
-    """Number of normalised lines of the accepted files, copies counted once.
-
-    A line table holds every line position of a file (copies only repeat a
-    position), so a CSV file's data lines number its largest line index.
-    Counted from line positions only: one partial aggregation per file, no
-    parsing and no shuffle of line pairs.
-    """
-    accepted = plan.accepted()
-    csv_files = accepted.where(F.col("format") == "csv").select("file_name")
-    pq_files = accepted.where(F.col("format") == "parquet").select("file_name")
-    csv_rows = (
-        plan.landing.lines.where(F.col("line_index") >= 1)
-        .select("file_name", "line_index")
-        .join(plan.per_file(csv_files), "file_name", "left_semi")
-        .groupBy("file_name")
-        .agg(F.max("line_index").cast("bigint").alias("n"))
-    )
-    pq_rows = plan.landing.records.join(plan.per_file(pq_files), "file_name", "left_semi").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return csv_rows.select("n").unionByName(pq_rows).agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows_before")
-    )
+    """Number of normalised lines of the accepted files, copies counted once."""
+    return plan.accepted().agg(F.coalesce(F.sum("n_lines"), F.lit(0)).cast("bigint").alias("rows_before"))
 
 
 @dataclass
@@ -119,8 +98,7 @@ def ingest_sales_lake(
     """
     plan = LoadPlan(landing, zone)
     require_files(plan.manifest())
-    checks = plan.file_checks().checkpoint(eager=True)
-    plan = plan.with_checks(checks)
+    checks = plan.file_checks()
     counts = checks.agg(
         F.count(F.lit(1)).alias("found"), F.count_if(F.col("reason").isNotNull()).alias("rejected")
     ).first()
@@ -204,7 +182,6 @@ def merge_new_drops(
     that is run again after a stop also returns those it changed before.
     """
     plan = LoadPlan(new_files, zone)
-    plan = plan.with_checks(plan.file_checks().checkpoint(eager=True))
     rejected = plan.rejected()
     incoming = keep_first(plan.union(distinct=False)).select(*LAKE_COLUMNS).checkpoint(eager=True)
     # The key includes the store and the lake is partitioned by store, so

@@ -48,7 +48,7 @@ def canonical_sort_columns() -> list[Column]:
     return [F.asc_nulls_last(c) for c in CANONICAL_ORDER]
 
 
-def canonical_order(lines: DataFrame, max_offset_rows: int = 1_000_000) -> DataFrame:
+def canonical_order(lines: DataFrame) -> DataFrame:
     """Position of each line inside its partition file, 1-based, in canonical order.
 
     Ranked without sending a whole partition to one task: the lines are
@@ -56,8 +56,7 @@ def canonical_order(lines: DataFrame, max_offset_rows: int = 1_000_000) -> DataF
     all rows is split over many tasks) and sorted within each task; a line's
     position is its index inside its task plus the number of lines of the
     same store-month in earlier tasks.  Those offsets come from a small table
-    of per-task counts, one row per task and store-month it holds, which is
-    broadcast when its size is within ``max_offset_rows``.  Keys are unique
+    of per-task counts, one row per task and store-month it holds.  Keys are unique
     after deduplication, so the order, and with it every position, is total.
     """
     keyed = with_partition_columns(lines).select(*PARTITION_COLUMNS, "store_id", "business_date", "bill_no", "line_no")
@@ -76,8 +75,6 @@ def canonical_order(lines: DataFrame, max_offset_rows: int = 1_000_000) -> DataF
     )
     w = Window.partitionBy(*PARTITION_COLUMNS).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_task.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    if offsets.limit(max_offset_rows + 1).count() <= max_offset_rows:
-        offsets = F.broadcast(offsets)
     position = F.col("_before") + (F.col("_seq") - F.col("_first_seq")) + 1
     return ranged.join(offsets, ["_task", *PARTITION_COLUMNS]).select(
         *PARTITION_COLUMNS, "store_id", "bill_no", "line_no", position.cast("int").alias("position")

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.functions.money import billed_amount, month_of, rounded_sum, signed_amount
-from tillhouse.operators.sizing import broadcast_if_small
 from tillhouse.operators.temporal import effective_price_join, product_version_join
 from tillhouse.schema import MONEY_TYPE
 
@@ -68,8 +67,8 @@ def revenue_by_store_category(
         "store_id", "business_date", "product_code", billed_amount().alias("amount")
     )
     versioned = product_version_join(period, products, keep=["store_id", "amount"])
-    shops = broadcast_if_small(stores.select("store_id", "store_name"))
-    cats = broadcast_if_small(categories.select("category_id", "category_name"))
+    shops = stores.select("store_id", "store_name")
+    cats = categories.select("category_id", "category_name")
     joined = versioned.join(shops, "store_id").join(cats, "category_id")
     return (
         joined.groupBy("store_id", "store_name", "category_name")
@@ -175,7 +174,7 @@ def category_monthly_revenue(lines: DataFrame, products: DataFrame, categories:
     """Billed revenue per month and category in force on each sale day."""
     slim = lines.select("business_date", "product_code", billed_amount().alias("amount"))
     versioned = product_version_join(slim, products, keep=["business_date", "amount"])
-    cats = broadcast_if_small(categories.select("category_id", "category_name"))
+    cats = categories.select("category_id", "category_name")
     return (
         versioned.join(cats, "category_id")
         .groupBy(month_of().alias("month"), "category_name")

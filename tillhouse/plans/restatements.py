@@ -31,7 +31,7 @@ def revenue_as_known(landing: Landing, zone: str = "UTC") -> DataFrame:
     plan = LoadPlan(landing, zone)
     files = file_manifest(landing.files).select(F.col("file_name").alias("source_file"), _first_known("modified_at").alias("as_of"))
     last = files.agg(F.max("as_of")).first()[0]
-    lines = plan.union(distinct=False).join(plan.per_file(files), "source_file")
+    lines = plan.union(distinct=False).join(files, "source_file")
     order = F.struct("source_file", "source_row", month_of().alias("month"), signed_amount().alias("amount"))
     best = lines.groupBy(*LINE_KEY, "as_of").agg(F.min(order).alias("best"))
     in_time = Window.partitionBy(*LINE_KEY).orderBy("as_of")

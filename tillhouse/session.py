@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins from the
 # sizes it measures (broadcasting small sides, splitting skewed partitions and
@@ -52,3 +52,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder path under the checkpoint root."""
     return f"{checkpoint_root(spark)}/tillhouse/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh work folder and read back.
+
+    It is computed once however often it is read, a lost executor costs none of it, and the planner
+    knows its real size, so joins with it are broadcast only when it is small.
+    """
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
