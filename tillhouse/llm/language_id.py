@@ -151,8 +151,11 @@ def train_language_model(docs: DataFrame, rows_per_language: int = 600) -> Langu
 
 
 def _sample(rows: DataFrame, group: Column, most: int) -> DataFrame:
-    """The ``most`` rows of each group with the smallest hash of ``doc_id``, chosen without moving their texts."""
+    """The ``most`` rows of each group with the smallest hash of ``doc_id``, chosen without moving their texts.
+
+    The limits are one row per group, few enough for every task.
+    """
     hashed = rows.select(group.alias("group"), F.xxhash64("doc_id").alias("h"))
     ranked = hashed.withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy("h"))).where(F.col("rank") <= most)
     limits = ranked.groupBy("group").agg(F.max("h").alias("limit"))
-    return rows.withColumn("group", group).join(limits, "group").where(F.xxhash64("doc_id") <= F.col("limit")).drop("group", "limit")
+    return rows.withColumn("group", group).join(F.broadcast(limits), "group").where(F.xxhash64("doc_id") <= F.col("limit")).drop("group", "limit")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.language_id import _sample
 from tillhouse.llm.linear import softmax, train_ftrl
 from tillhouse.llm.words import Words, text_slices
+from tillhouse.session import stored
 
 LEXICON_SIZE, LEXICON_VOTERS = 2048, 8
 #: The lexicon's words are at least so many times as frequent in toxic texts, and found in so many and such a
@@ -76,7 +77,9 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, rows_per_label: int
     """
     docs = docs.where("text is not null").select("doc_id", "text")
     known = _sample(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), F.col("toxic"), rows_per_label)
-    sample = docs.join(known, "doc_id")
+    # The parameter bounds the labels that are sent to every task, so that the texts stay in place.
+    known = stored(known, "labels-sample")
+    sample = stored(docs.join(F.broadcast(known), "doc_id"), "labelled-texts")
 
     def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
