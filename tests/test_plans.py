@@ -42,3 +42,28 @@ def test_reports_use_hash_joins_and_prune_the_lake(spark, data_dir):
 def test_columns_are_pruned_at_the_scan(spark, data_dir):
     text = planned(jobs.monthly_net_revenue(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<business_date:date,qty:decimal(12,3),unit_price:decimal(18,2),line_type:string>" in text
+
+
+def test_landed_text_is_parsed_once(spark, data_dir):
+    """Results read the stored lines; nothing splits the text again."""
+    plan = LoadPlan(Landing.read(spark, f"{data_dir}/sf0.001"))
+    for df in (plan.union(), plan.rejected(), keep_first(plan.union(distinct=False))):
+        text = planned(df)
+        assert "regexp_extract_all" not in text and "drop_lines" not in text
+
+
+def test_load_without_broadcasts(spark, data_dir):
+    """Where the tables of files are too large to broadcast, shuffle joins give the same lines."""
+    landing = Landing.read(spark, f"{data_dir}/sf0.001")
+    expected = sorted(map(str, LoadPlan(landing).union().collect()))
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name in names:
+            spark.conf.set(name, "-1")
+        lines = LoadPlan(landing).union()
+        assert "SortMergeJoin" in planned(lines)
+        assert sorted(map(str, lines.collect())) == expected
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -3,8 +3,7 @@
 Every report takes the lake lines as a DataFrame with the ten lake columns:
 either the lake read back from storage (:func:`tillhouse.plans.lake.read_lake`,
 whose ``year`` and ``month`` path columns let a period filter skip whole
-partitions) or the deduplicated lines of a load.  Master tables are joined
-with a broadcast only after their size is checked.  Amounts are exact
+partitions) or the deduplicated lines of a load.  Amounts are exact
 decimals, summed and then rounded half up to paise.
 """
 
