@@ -12,6 +12,7 @@ load rather than each reloading it.
 from __future__ import annotations
 
 import threading
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,12 +27,14 @@ from tillhouse.plans import (
     coverage,
     forecast,
     ingest,
+    key_index,
     lake,
     reconcile,
     refresh,
     reports,
     restatements,
     warehouse,
+    withdrawals,
 )
 from tillhouse.schema import EPOCH, LAKE_COLUMNS, SEMICOLON, STANDARD, UNION_COLUMNS
 from tillhouse.session import new_work_path
@@ -281,6 +284,25 @@ def merge_new_drops(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF
     return lake.read_lake(spark, path).select(*LAKE_COLUMNS)
 
 
+def lake_key_index(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Load and index the files landed before ``cutoff``, merge the rest by the index; the place of every line's key."""
+    early, late = ingest.split_landing(_landing(spark, root), cutoff)
+    path, index = new_work_path(spark, "lake"), new_work_path(spark, "key-index")
+    ingest.ingest_sales_lake(spark, early, path)
+    key_index.build_key_index(spark, path, index)
+    key_index.merge_with_index(spark, late, path, index)
+    return key_index.read_key_index(spark, index)
+
+
+def withdraw_files(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Load all files, then withdraw some, by default the originals of corrected resends; what became of their lines."""
+    landing, path = _landing(spark, root), new_work_path(spark, "lake")
+    ingest.ingest_sales_lake(spark, landing, path)
+    landed = LoadPlan(landing)
+    files = withdrawals.corrected_originals(landed.accepted()) if names is None else spark.createDataFrame([(n,) for n in names], "file_name string")
+    return withdrawals.withdraw_files(spark, landed, files, path)
+
+
 def changed_partitions(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Partitions whose content changes when files landed at or after ``cutoff`` are loaded."""
     landing = _landing(spark, root)
@@ -518,6 +540,11 @@ def missing_store_days(spark: SparkSession, root: str) -> DataFrame:
     return coverage.missing_store_days(_landing(spark, root), _t(spark, root, "stores"))
 
 
+def missing_bills(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps in the running bill numbers of every store and series."""
+    return coverage.missing_bills(_landing(spark, root))
+
+
 def bought_together(spark: SparkSession, root: str, min_bills: int = 10) -> DataFrame:
     """Pairs of products that share many bills."""
     return baskets.bought_together(_lines(spark, root), min_bills)

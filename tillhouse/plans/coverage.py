@@ -1,4 +1,4 @@
-"""Days on which sales are missing from the landed files."""
+"""Days and bills that are missing from the landed files."""
 
 from __future__ import annotations
 
@@ -41,3 +41,49 @@ def missing_store_days(landing: Landing, stores: DataFrame, zone: str = "UTC") -
         .agg(F.coalesce(F.sum("files"), F.lit(0)).cast("bigint").alias("rejected_files"))
         .select("store_id", "first_day", "last_day", (F.date_diff("last_day", "first_day") + 1).alias("days"), "rejected_files")
     )
+
+
+#: Bill numbers are searched for gaps in blocks of this many, so that no task gets a whole series.
+_BLOCK = 1 << 16
+
+
+def missing_bills(landing: Landing, zone: str = "UTC") -> DataFrame:
+    """Gaps in the running bill numbers of every store and series, each as long as possible.
+
+    A bill number is a series, which may be empty, followed by 1 to 18 digits; others are ignored.
+    ``date_before`` is the latest day of the bill before the gap, ``date_after`` the earliest day of the
+    bill after it. ``rejected_files`` counts the rejected files of the store from the one to the other
+    day, which may hold the missing bills.
+    """
+    plan = LoadPlan(landing, zone)
+    split = r"(?s)\A(|.*[^0-9])([0-9]{1,18})\z"
+    numbers = plan.union(distinct=False).where(F.col("bill_no").rlike(split)).groupBy(
+        "store_id", F.regexp_extract("bill_no", split, 1).alias("series"), F.regexp_extract("bill_no", split, 2).cast("bigint").alias("number")
+    )
+    numbers = numbers.agg(F.min("business_date").alias("first_day"), F.max("business_date").alias("last_day"))
+    numbers = numbers.withColumn("block", F.floor(F.col("number") / _BLOCK))
+
+    series = ["store_id", "series"]
+    bill = F.struct("number", "first_day", "last_day")
+    inside = numbers.select(*series, bill.alias("low"), F.lead(bill).over(Window.partitionBy(*series, "block").orderBy("number")).alias("high"))
+    blocks = numbers.groupBy(*series, "block").agg(F.min(bill).alias("first"), F.max(bill).alias("last"))
+    between = blocks.select(*series, F.col("last").alias("low"), F.lead("first").over(Window.partitionBy(*series).orderBy("block")).alias("high"))
+    gaps = inside.unionByName(between).where("high.number - low.number > 1").select(
+        *series,
+        F.expr("low.number + 1").alias("first_missing"),
+        F.expr("high.number - 1").alias("last_missing"),
+        F.expr("high.number - low.number - 1").alias("bills"),
+        F.col("low.last_day").alias("date_before"),
+        F.col("high.first_day").alias("date_after"),
+    )
+
+    # Rejected files up to each day that matters: two look-ups give the files of a span of days.
+    rejected = plan.file_checks().where("reason is not null and business_date is not null").select("store_id", F.col("business_date").alias("day"), F.lit(1).alias("n"))
+    asked = gaps.select("store_id", F.explode(F.array(F.date_sub("date_before", 1), "date_after")).alias("day")).distinct().withColumn("n", F.lit(0))
+    days = rejected.unionByName(asked).groupBy("store_id", "day").agg(F.sum("n").alias("n"))
+    so_far = days.select("store_id", "day", F.sum("n").over(Window.partitionBy("store_id").orderBy("day")).alias("files"))
+    before = so_far.select("store_id", F.date_add("day", 1).alias("date_before"), F.col("files").alias("_before"))
+    until = so_far.select("store_id", F.col("day").alias("date_after"), F.col("files").alias("_until"))
+    files = F.when(F.col("date_before") <= F.col("date_after"), F.col("_until") - F.col("_before")).otherwise(0).cast("bigint")
+    found = gaps.join(before, ["store_id", "date_before"]).join(until, ["store_id", "date_after"])
+    return found.select(*gaps.columns, files.alias("rejected_files"))

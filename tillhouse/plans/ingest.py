@@ -23,6 +23,7 @@ import datetime as dt
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,6 +76,20 @@ def union_row_count(plan: LoadPlan) -> DataFrame:
     return plan.accepted().agg(F.coalesce(F.sum("n_lines"), F.lit(0)).cast("bigint").alias("rows_before"))
 
 
+def withdrawn_path(lake_root: str) -> str:
+    """Folder beside the lake that remembers its withdrawn files (see :mod:`tillhouse.plans.withdrawals`)."""
+    return f"{lake_root.rstrip('/')}_withdrawn"
+
+
+def without_withdrawn(spark: SparkSession, landing: Landing, lake_root: str) -> Landing:
+    """``landing`` without the files that were withdrawn from the lake at ``lake_root``."""
+    try:
+        withdrawn = spark.read.schema("file_name string").parquet(f"{withdrawn_path(lake_root)}/files")
+    except AnalysisException:  # nothing was ever withdrawn
+        return landing
+    return landing.only_files(landing.files.join(withdrawn, "file_name", "left_anti"))
+
+
 @dataclass
 class LoadResult:
     summary: DataFrame
@@ -96,7 +111,7 @@ def ingest_sales_lake(
     the old lake stays untouched; in tolerant mode rejected files are written
     to ``quarantine_root`` (default ``<lake_root>_rejected``) and skipped.
     """
-    plan = LoadPlan(landing, zone)
+    plan = LoadPlan(without_withdrawn(spark, landing, lake_root), zone)
     require_files(plan.manifest())
     checks = plan.file_checks()
     counts = checks.agg(
@@ -181,7 +196,7 @@ def merge_new_drops(
     changed partitions are added to it before the lake is written, so a merge
     that is run again after a stop also returns those it changed before.
     """
-    plan = LoadPlan(new_files, zone)
+    plan = LoadPlan(without_withdrawn(spark, new_files, lake_root), zone)
     rejected = plan.rejected()
     incoming = keep_first(plan.union(distinct=False)).select(*LAKE_COLUMNS).checkpoint(eager=True)
     # The key includes the store and the lake is partitioned by store, so
@@ -194,31 +209,31 @@ def merge_new_drops(
     existing = lake.select(*LAKE_COLUMNS)
 
     # Old lines whose key the new files also bring.
-    new_keys = _renamed(incoming, LINE_KEY, "_n_")
-    contested = existing.join(new_keys, _null_safe(existing, new_keys, LINE_KEY, "_n_"), "left_semi")
+    new_keys = renamed(incoming, LINE_KEY, "_n_")
+    contested = existing.join(new_keys, null_safe(existing, new_keys, LINE_KEY, "_n_"), "left_semi")
     # Old and new lines always come from different files, so the file name
     # alone decides between them; within the new files keep_first above
     # already applied (source_file, source_row).
     winners = keep_first(contested.unionByName(incoming), order=["source_file"])
     # Old lines that lost their key, and new lines that won it.
     ident = ["source_file", *LINE_KEY]
-    won = _renamed(winners, ident, "_w_")
-    losers = contested.join(won, _null_safe(contested, won, ident, "_w_"), "left_anti")
-    old = _renamed(existing, ident, "_o_")
-    gained = winners.join(old, _null_safe(winners, old, ident, "_o_"), "left_anti")
+    won = renamed(winners, ident, "_w_")
+    losers = contested.join(won, null_safe(contested, won, ident, "_w_"), "left_anti")
+    old = renamed(existing, ident, "_o_")
+    gained = winners.join(old, null_safe(winners, old, ident, "_o_"), "left_anti")
     touched = (
         with_partition_columns(losers).select(*PARTITION_COLUMNS)
         .unionByName(with_partition_columns(gained).select(*PARTITION_COLUMNS))
         .distinct()
         .checkpoint(eager=True)
     )
-    lost = _renamed(losers, ident, "_l_")
-    changed = _renamed(touched, PARTITION_COLUMNS, "_t_")
+    lost = renamed(losers, ident, "_l_")
+    changed = renamed(touched, PARTITION_COLUMNS, "_t_")
     placed = with_partition_columns(existing)
-    in_touched = placed.join(changed, _null_safe(placed, changed, PARTITION_COLUMNS, "_t_"), "left_semi")
-    kept = in_touched.join(lost, _null_safe(in_touched, lost, ident, "_l_"), "left_anti").select(*LAKE_COLUMNS)
+    in_touched = placed.join(changed, null_safe(placed, changed, PARTITION_COLUMNS, "_t_"), "left_semi")
+    kept = in_touched.join(lost, null_safe(in_touched, lost, ident, "_l_"), "left_anti").select(*LAKE_COLUMNS)
     rewritten = kept.unionByName(gained.select(*LAKE_COLUMNS)).checkpoint(eager=True)
-    emptied = _emptied_folders(scan_lake(spark, lake_root), touched, rewritten)
+    emptied = emptied_folders(scan_lake(spark, lake_root), touched, rewritten)
     if changes_path:
         touched.write.mode("append").parquet(changes_path)
         touched = spark.read.parquet(changes_path).distinct()
@@ -227,21 +242,23 @@ def merge_new_drops(
     return MergeResult(changed_partitions=touched, rejected=rejected)
 
 
-def _emptied_folders(lake: DataFrame, touched: DataFrame, rewritten: DataFrame) -> list[str]:
+def emptied_folders(lake: DataFrame, touched: DataFrame, rewritten: DataFrame) -> list[str]:
     """Folders of the touched partitions that keep no line; few, as all lines of a store-month must move."""
-    left = _renamed(with_partition_columns(rewritten), PARTITION_COLUMNS, "_r_").distinct()
-    emptied = touched.join(left, _null_safe(touched, left, PARTITION_COLUMNS, "_r_"), "left_anti")
-    emptied = _renamed(emptied.withColumn("store", F.nullif("store", F.lit(""))), PARTITION_COLUMNS, "_e_")
+    left = renamed(with_partition_columns(rewritten), PARTITION_COLUMNS, "_r_").distinct()
+    emptied = touched.join(left, null_safe(touched, left, PARTITION_COLUMNS, "_r_"), "left_anti")
+    emptied = renamed(emptied.withColumn("store", F.nullif("store", F.lit(""))), PARTITION_COLUMNS, "_e_")
     files = lake.select(*PARTITION_COLUMNS, F.col("_metadata.file_path").alias("file"))
-    found = files.join(emptied, _null_safe(files, emptied, PARTITION_COLUMNS, "_e_"), "left_semi")
+    found = files.join(emptied, null_safe(files, emptied, PARTITION_COLUMNS, "_e_"), "left_semi")
     return [unquote(r.folder) for r in found.select(F.regexp_extract("file", "^(.*)/", 1).alias("folder")).distinct().collect()]
 
 
-def _renamed(df: DataFrame, cols: list[str], prefix: str) -> DataFrame:
+def renamed(df: DataFrame, cols: list[str], prefix: str) -> DataFrame:
+    """Some columns of ``df`` with ``prefix`` before their names, for a join with :func:`null_safe`."""
     return df.select(*[F.col(c).alias(prefix + c) for c in cols])
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols: list[str], prefix: str) -> list:
+def null_safe(left: DataFrame, right: DataFrame, cols: list[str], prefix: str) -> list:
+    """Join condition: equal in ``cols``, NULL equal to NULL."""
     return [left[c].eqNullSafe(right[prefix + c]) for c in cols]
 
 

@@ -171,6 +171,16 @@ def scan_lake(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LAKE_READ_SCHEMA).option("basePath", root).parquet(root)
 
 
+def scan_partitions(spark: SparkSession, root: str, partitions: DataFrame) -> DataFrame:
+    """:func:`scan_lake` of the listed partitions (``year``, ``month``, ``store``); no other file is read.
+
+    Their names are collected, one short text for each folder that Spark would list anyway.
+    """
+    name = F.concat_ws("/", "year", "month", F.coalesce("store", F.lit("")))
+    names = [r.name for r in partitions.select(name.alias("name")).distinct().collect()]
+    return scan_lake(spark, root).where(name.isin(names))
+
+
 def read_lake(spark: SparkSession, root: str) -> DataFrame:
     """The lake's ten columns plus ``year``, ``month`` (INT) and ``store`` from the path.
 
@@ -265,6 +275,7 @@ __all__ = [
     "partition_row_counts",
     "read_lake",
     "read_partition",
+    "scan_partitions",
     "write_lake",
     "written_partitions",
     "piece_columns",
