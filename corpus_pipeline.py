@@ -29,9 +29,12 @@ def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near copies."""
-    first = link_near_copies(docs, size=5, percent=80).where("doc_id = component_id")
-    return docs.join(first.select("doc_id"), "doc_id", "leftsemi").select(docs.columns)
+    """One document, the one with the smallest id, of each group of near copies.
+
+    Rows without an id can't be told apart and stay; rows that share an id stay or go together.
+    """
+    copies = link_near_copies(docs, size=5, percent=80).where("doc_id != component_id")
+    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

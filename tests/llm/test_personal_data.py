@@ -53,3 +53,10 @@ def test_masking(spark):
     rows = [(1, "é a@b.cd, +1 407 555 1234, 4111 1111 1111 1111 x", "v", 1), (2, None, "v", 2), (3, "plain", None, 3)]
     masked = mask_personal_data(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
     assert [tuple(r) for r in masked] == [(1, "é [email], [phone], [card] x", "v", 1), *rows[1:]]
+
+
+def test_masking_of_repeated_and_missing_ids(spark):
+    rows = [(1, "mail a@b.cd"), (1, "mail a@b.cd"), (1, "x.yz@b.cd or 10.0.0.1"), (1, "plain"), (None, "to a@b.cd"), (None, "to a@b.cd"), (None, None)]
+    docs = spark.createDataFrame([(i, t, "v", 0) for i, t in rows], SCHEMA)
+    masked = ["[email] or [ip]", "mail [email]", "mail [email]", "None", "plain", "to [email]", "to [email]"]
+    assert sorted(str(r.text) for r in mask_personal_data(docs).collect()) == sorted(masked)

@@ -141,9 +141,13 @@ def spans_text(spans: str) -> Column:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data in ``text`` replaced by its kind in brackets; all else stays.
 
-    Overlapping spans are replaced from the first start to the last end. ``doc_id`` must name one row.
+    Overlapping spans are replaced from the first start to the last end. Rows without ``doc_id`` and rows
+    that share one are masked like others, each by its own text.
     """
-    spans = find_personal_data(docs).where(F.size("spans") > 0).select("doc_id", F.col("spans").alias("_spans"))
+    # The spans follow from the text, so rows with equal id and text can share them.
+    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    found = find_personal_data(docs.select(row.alias("doc_id"), "text")).where(F.size("spans") > 0)
+    spans = found.select(F.col("doc_id").alias("_row"), F.col("spans").alias("_spans")).dropDuplicates(["_row"])
 
     def step(state: Column, span: Column) -> Column:
         kept = F.substring("text", state["at"] + 1, span["start"] - state["at"])
@@ -153,4 +157,4 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     masked = F.aggregate("_spans", start, step, lambda s: F.concat(s["out"], F.substring("text", s["at"] + 1, F.lit(2**31 - 1))))
     columns = [F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked).alias("text") if c == "text" else F.col(c) for c in docs.columns]
-    return docs.join(spans, "doc_id", "left").select(columns)
+    return docs.withColumn("_row", row).join(spans, "_row", "left").select(columns)
