@@ -33,6 +33,7 @@ from tillhouse.plans import (
     refresh,
     reports,
     restatements,
+    revenue_causes,
     warehouse,
     withdrawals,
 )
@@ -553,3 +554,13 @@ def bought_together(spark: SparkSession, root: str, min_bills: int = 10) -> Data
 def forecast_store_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue of every store over the last four weeks, forecast and actual."""
     return forecast.forecast_store_revenue(_lines(spark, root))
+
+
+def explain_revenue_change(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's change in monthly revenue against the year before, split by cause."""
+    return revenue_causes.explain_revenue_change(_lines(spark, root))
+
+
+def audit_till_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per store, month and kind of price that the till charged."""
+    return revenue_causes.audit_till_prices(_lines(spark, root), _t(spark, root, "products"), _t(spark, root, "price_revisions"))
