@@ -117,6 +117,22 @@ def test_merge_equals_full_load(spark, data_dir):
             assert now[key] == rows
 
 
+def test_merge_reads_the_lake_once_to_find_the_winners(spark, monkeypatch):
+    root, inputs = new_work_path(spark, "lake-test"), {}
+    ingest.ingest_sales_lake(spark, small_landing(spark), root)
+    keep = ingest.stored
+
+    def noted(df, name):
+        inputs[name] = [path for path in df.inputFiles() if f"{root}/" in path]
+        return keep(df, name)
+
+    monkeypatch.setattr(ingest, "stored", noted)
+    late = {"SALES_S01_20240101_T0000.csv": [STANDARD_HEADER, "B1,1,P9,3,8.00,SALE,2024-01-01 10:00:02"]}
+    merged = ingest.merge_new_drops(spark, make_landing(spark, csv=late), root)
+    assert [(r.year, r.month, r.store) for r in merged.changed_partitions.collect()] == [(2024, 1, "S01")]
+    assert inputs["contested-lines"] and not inputs["winning-lines"]
+
+
 def test_checksum_laws(spark):
     landing = small_landing(spark)
     lines = ingest.lake_lines(LoadPlan(landing))
