@@ -3,8 +3,10 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
+from tillhouse.llm import ngram_join
 from tillhouse.llm.ngram_join import link_near_copies
 
 SCHEMA = "doc_id long, text string, source string, component_id int"
@@ -72,6 +74,28 @@ def test_large_blocks_are_cut_into_tiles(spark, monkeypatch):
     assert {tuple(r) for r in found} == all_pairs(rows, 3, 90)
 
 
+def test_a_common_passage_makes_no_block(spark, monkeypatch):
+    """Only near copies are compared, so that texts that quote the same passage needn't meet."""
+    compared = []
+    connect = ngram_join._tile_links
+    monkeypatch.setattr(ngram_join, "_tile_links", lambda docs, members, *how: compared.append(members) or connect(docs, members, *how))
+    passage = " ".join(f"p{i}" for i in range(40))
+    rows = [(i, f"{passage} " + " ".join(f"w{i}x{k}" for k in range(160)), None, 0) for i in range(60)]
+    rows += [(60, rows[7][1] + " more", None, 0)]
+    found = link_near_copies(spark.createDataFrame(rows, SCHEMA), 5, 80).collect()
+    assert {tuple(r) for r in found} == all_pairs(rows, 5, 80)
+    assert {r.doc_id for r in compared[0].collect()} == {7, 60}
+
+
+def test_frequent_ngrams_over_several_batches(monkeypatch):
+    monkeypatch.setattr(ngram_join, "_FREQUENT", 3)
+    pairs = [(1, 1), (2, 1), (2, 1), (2, 2), (3, 1), (3, 2), (3, 2), (3, 3), (3, 4), (3, 5), (4, 9), (5, 1), (5, 1)]
+    for step in range(1, len(pairs) + 1):
+        batches = [pa.table(dict(zip(("gram", "sum_a"), zip(*pairs[i : i + step])))).to_batches()[0] for i in range(0, len(pairs), step)]
+        found = [tuple(r.values()) for batch in ngram_join._held_by_several(batches) for r in batch.to_pylist()]
+        assert found == [(2, 1, 2), (2, 2, 2), *[(3, i, 3) for i in range(1, 6)]]
+
+
 def test_empty_table(spark):
     assert link_near_copies(spark.createDataFrame([], SCHEMA)).collect() == []
 

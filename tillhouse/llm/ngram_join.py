@@ -4,37 +4,40 @@ Two texts link when the share of distinct n-grams they have in common reaches a
 threshold. No link is missed and no pair list is built:
 
 1. Texts with equal sets are represented by the one with the smallest id.
-2. Sizes are cut into bands so that linked sets lie in one band or in two
-   neighbouring ones. Linked sets of a band differ in at most D n-grams, so when the
-   hash range is cut into more than D segments, at least one holds the same n-grams
-   in both. Texts that share a segment form a block.
+2. A text that links with others lacks few n-grams of its own in them. So when n-grams are
+   ordered by the number of sets that hold them, two linked texts have one in common among
+   the first few of each. Texts that share such a rare n-gram form a block; a passage that
+   many texts quote connects none of them, as each has enough n-grams of its own.
 3. A block is compared in tiles of neighbouring sizes that fit in memory; a large
    block is cut into a grid of tiles. In a tile, hashed bitmaps bound the overlap
    of two sets from above, and pairs that pass are intersected exactly. Pairs
    already connected need no comparison.
 
-Texts of one task that share a segment are connected there and send it on once, so
-that a segment held by a third of all texts still meets in a small group.
+Step 2 looks at a part of all n-grams, chosen by hash, that is large enough for the same
+argument. Texts with too few n-grams in that part are also compared with each other by all they have.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.groups import components, runs
 from tillhouse.llm.words import Words, mix, text_slices
-from tillhouse.session import new_work_path
+from tillhouse.session import stored
 
 #: Distinct n-grams compared in one tile at most, unless a single pair has more.
 TILE_SHINGLES = 1 << 23
 #: Bits of all bitmaps of a tile.
 _BITMAP_BITS = 1 << 29
 _MAX_SIZE = 1 << 40
+#: N-grams of this many sets or more count as equally frequent.
+_FREQUENT = 1 << 16
 
 
 def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -47,13 +50,13 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     link with nothing. Rows that repeat a ``doc_id`` are one document in the links.
     """
     docs = docs.select("doc_id", "text")
-    sets = _summaries(docs, size).checkpoint()
+    sets = _summaries(docs, size, percent).checkpoint()
     full = sets.where("n_shingles > 0 and doc_id is not null")
     classes = full.groupBy("n_shingles", "sum_a", "sum_b").agg(F.min("doc_id").alias("first_id"))
     copies = full.join(classes, ["n_shingles", "sum_a", "sum_b"]).select("doc_id", "first_id", "n_shingles").checkpoint()
     firsts = copies.where("doc_id = first_id").select("doc_id", "n_shingles").distinct()
 
-    blocks = components(_shared_segments(docs, size, percent), "doc_id", "other_id")
+    blocks = components(links_by_rare_ngrams(docs, sets, size, percent), "doc_id", "other_id")
     blocks = blocks.unionByName(blocks.select(F.col("root").alias("id"), "root").distinct())
     members = blocks.select(F.col("id").alias("doc_id"), F.col("root").alias("block")).join(firsts, "doc_id")
     links = _tile_links(docs, members, size, percent)
@@ -64,66 +67,92 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     )
 
 
-def _summaries(docs: DataFrame, size: int) -> DataFrame:
-    """Set size of every text, and two sums that identify the set."""
+def _summaries(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Set size of every text, how many of its n-grams are in the chosen part, and two sums that identify the set."""
 
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             values, first = _sets(Words(part.column("text")), size)
             sums = [_sums(mix(v), first).view(np.int64) for v in (values, ~values)]
+            chosen = _sums(_chosen(values, percent).astype(np.uint64), first).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), *map(pa.array, (np.diff(first), *sums))], ["doc_id", "n_shingles", "sum_a", "sum_b"]
+                [part.column("doc_id"), *map(pa.array, (np.diff(first), chosen, *sums))], ["doc_id", "n_shingles", "n_chosen", "sum_a", "sum_b"]
             )
 
-    return docs.mapInArrow(summarise, "doc_id long, n_shingles long, sum_a long, sum_b long")
+    return docs.mapInArrow(summarise, "doc_id long, n_shingles long, n_chosen long, sum_a long, sum_b long")
 
 
-def _shared_segments(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``doc_id`` to ``other_id`` that connect all texts with an equal segment."""
-    bands = _Bands(percent)
+def _chosen(values: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each n-gram is in the part that is compared: 2.5 times what linked sets may lack, or all."""
+    share = min(1.0, 2.5 * (100 - percent) / 100)
+    return (values >> np.uint64(11)) < share * 2**53
 
-    def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            owner, key = bands.segment_keys(*_sets(Words(part.column("text")), size))
-            yield from _stars(key.view(np.int64), part.column("doc_id").to_numpy(zero_copy_only=False)[owner])
-
-    def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key = leader = None
-        for batch in batches:
-            if not len(batch):
-                continue
-            key, doc, other = (batch.column(c).to_numpy() for c in ("key", "doc_id", "other_id"))
-            new = np.append(key[0] != last_key, key[1:] != key[:-1])
-            at = np.maximum.accumulate(np.where(new, np.arange(len(key)), -1))
-            lead = np.where(at < 0, doc[0] if leader is None else leader, doc[at])
-            last_key, leader = key[-1], lead[-1]
-            yield _distinct_links(np.concatenate((doc, doc)), np.concatenate((lead, other)))
 
-    return (
-        docs.where("doc_id is not null")
-        .mapInArrow(keys, "key long, doc_id long, other_id long")
-        .repartition("key")
-        .sortWithinPartitions("key")
-        .mapInArrow(meet, "doc_id long, other_id long")
-        .distinct()
-    )
+def _lacking(sizes, percent: int):
+    """Most n-grams of a set that a set linked with it can lack, for numbers or a column."""
+    return sizes * (100 - percent) / 100
 
 
-def _stars(key: np.ndarray, doc: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each key once with one of its texts, and each other text once with that text and a key they share."""
-    order = np.argsort(key, kind="stable")
-    key, doc = key[order], doc[order]
-    new = np.append(True, key[1:] != key[:-1])[: len(key)]
-    lead = doc[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
-    more = np.flatnonzero(~new & (doc != lead))
-    _, kept = np.unique(np.stack((doc[more], lead[more]), 1), axis=0, return_index=True)
-    at = np.concatenate((np.flatnonzero(new), more[kept]))
-    yield pa.RecordBatch.from_arrays([pa.array(x[at]) for x in (key, doc, lead)], ["key", "doc_id", "other_id"])
+def links_by_rare_ngrams(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``doc_id`` to ``other_id`` that connect all texts with a common n-gram among the rarest of each.
 
+    ``sets`` are the summaries of ``docs``. Texts with equal sets count as one, the one with the smallest id.
+    """
 
-def _distinct_links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    pairs = np.unique(np.stack((a, b), 1)[a != b], axis=0)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["doc_id", "other_id"])
+    def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            values, first = _sets(Words(part.column("text")), size)
+            owner = np.repeat(_sums(mix(values), first).view(np.int64), np.diff(first))
+            chosen = _chosen(values, percent)
+            few = _sums(chosen.astype(np.uint64), first).view(np.int64) <= np.floor(_lacking(np.diff(first), percent))
+            # The last bit tells the chosen n-grams from all n-grams of texts with few chosen ones.
+            few = np.repeat(few, np.diff(first))
+            gram = np.concatenate((values[chosen] & ~np.uint64(1), values[few] | np.uint64(1)))
+            owner = np.concatenate((owner[chosen], owner[few]))
+            yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(owner)], ["gram", "sum_a"])
+
+    shared = (
+        docs.where("doc_id is not null")
+        .mapInArrow(keys, "gram long, sum_a long")
+        .repartition("gram")
+        .sortWithinPartitions("gram", "sum_a")
+        .mapInArrow(_held_by_several, "gram long, sum_a long, n_sets long")
+    )
+    firsts = sets.where("n_shingles > 0 and doc_id is not null").groupBy("sum_a", "sum_b", "n_shingles", "n_chosen").agg(F.min("doc_id").alias("doc_id"))
+    is_whole = F.col("gram").bitwiseAND(F.lit(1)) == 1
+    # All but the most frequent ones, of which a linked set holds at least one too many to lack them all.
+    common = F.when(is_whole, F.col("n_shingles")).otherwise(F.col("n_chosen")) - F.floor(_lacking(F.col("n_shingles"), percent)) - 1
+    by_frequency = Window.partitionBy("sum_a", "doc_id", is_whole).orderBy(F.desc("n_sets"), F.desc("gram"))
+    rare = shared.join(firsts, "sum_a").withColumn("place", F.row_number().over(by_frequency)).where(F.col("place") > common)
+    rare = stored(rare.select("gram", "doc_id"), "rare-ngrams")
+    leaders = rare.groupBy("gram").agg(F.min("doc_id").alias("other_id"))
+    return rare.join(leaders, "gram").where("doc_id > other_id").select("doc_id", "other_id").distinct()
+
+
+def _held_by_several(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sorted pairs of n-gram and set, each once, whose n-gram is in several sets, with their number."""
+    held, frequent = np.zeros((0, 2), np.int64), None
+    for batch in chain(batches, [None]):
+        rows = held
+        if batch is not None:
+            rows = np.concatenate((held, np.stack([column.to_numpy() for column in batch.columns], 1)))
+        if not len(rows):
+            continue
+        rows = rows[np.append(True, (rows[1:] != rows[:-1]).any(axis=1))]
+        starts = np.flatnonzero(np.append(True, rows[1:, 0] != rows[:-1, 0]))
+        lengths = np.diff(starts, append=len(rows))
+        counts = np.minimum(lengths, _FREQUENT)
+        if rows[0, 0] == frequent:
+            counts[0] = _FREQUENT
+        # The last n-gram may go on in the next batch. Once it is known to be frequent, one row of it is enough.
+        end = len(rows)
+        if batch is not None:
+            end = len(rows) - 1 if counts[-1] == _FREQUENT else starts[-1]
+            frequent = rows[-1, 0] if counts[-1] == _FREQUENT else None
+        counts = np.repeat(counts, lengths)[:end]
+        out = np.column_stack((rows[:end], counts))[counts > 1]
+        yield pa.RecordBatch.from_arrays([pa.array(column.copy()) for column in out.T], ["gram", "sum_a", "n_sets"])
+        held = rows[end:]
 
 
 def _sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -155,55 +184,6 @@ def band_edges(percent: int) -> list[int]:
     return edges
 
 
-class _Bands:
-    """Segments of the sets that can meet in each tile: tile t holds the bands t - 1 and t.
-
-    Two linked sets have at least ``spare[t] + 1`` equal segments. An empty segment says nothing,
-    so a set with more than ``spare`` empty ones is also split by another hash, and in the end
-    brings every single n-gram as a key, as all sets do in tiles whose segments would be too small.
-    """
-
-    LEVELS = 4
-
-    def __init__(self, percent: int):
-        self.edges = np.array(band_edges(percent))
-        low, high = self.edges[np.maximum(np.arange(len(self.edges) - 1) - 1, 0)], self.edges[1:] - 1
-        least = _most_different(2 * high, percent) + 1
-        self.spare = np.where(least > 1, np.ceil(3 * least * np.exp(-low / least)), 0).astype(np.int64)
-        self.segments = least + self.spare
-        self.single = (self.segments > 1) & (self.segments * 2 > low)
-
-    def segment_keys(self, values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a set's index and one of its keys."""
-        sizes = np.diff(first)
-        band = np.searchsorted(self.edges, sizes, side="right") - 1
-        owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for step in (0, 1):
-            sets = np.flatnonzero(sizes)
-            for level in range(self.LEVELS + 1):
-                tile = band[sets] + step
-                row = np.repeat(np.arange(len(sets)), sizes[sets])
-                own = values[np.arange(len(row)) + np.repeat(first[sets] - np.append(0, np.cumsum(sizes[sets]))[:-1], sizes[sets])]
-                single = self.single[tile] if level < self.LEVELS else np.ones(len(sets), dtype=bool)
-                if level:
-                    own = mix(own + np.uint64(level))
-                    order = np.lexsort((own, row))
-                    own = own[order]
-                segment = ((own >> np.uint64(32)) * self.segments[tile].astype(np.uint64)[row]) >> np.uint64(32)
-                new = np.ones(len(own), dtype=bool)
-                new[1:] = (segment[1:] != segment[:-1]) | (row[1:] != row[:-1]) | single[row[1:]]
-                at = np.flatnonzero(new)
-                if len(at):
-                    place = (tile[row[at]] * (self.LEVELS + 1) + level).astype(np.uint64)
-                    keys.append(mix(np.add.reduceat(mix(own), at) + mix(place + np.uint64(1))))
-                    owners.append(sets[row[at]])
-                empty = self.segments[tile] - np.bincount(row[at], minlength=len(sets))
-                sets = sets[(empty > self.spare[tile]) & ~single]
-                if not len(sets):
-                    break
-        return np.concatenate(owners), np.concatenate(keys)
-
-
 def _tile_links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Verified links that connect each tile's linked texts: ``doc_id`` and ``other_id``."""
     total = members.groupBy("block").agg(F.sum("n_shingles").alias("total"))
@@ -221,6 +201,8 @@ def _tile_links(docs: DataFrame, members: DataFrame, size: int, percent: int) ->
         .where("parts = 1 or own != other")
         .select("doc_id", F.xxhash64("block", "band", F.least("own", "other"), F.greatest("own", "other")).alias("tile"))
     )
+    # Few texts are in a block, so that stored, they are mostly small enough to find the texts without a shuffle of all.
+    tiles = stored(tiles, "tiles")
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in runs(batches, "tile"):
