@@ -133,6 +133,13 @@ def test_merge_reads_the_lake_once_to_find_the_winners(spark, monkeypatch):
     assert inputs["contested-lines"] and not inputs["winning-lines"]
 
 
+def test_load_leaves_the_fingerprint_to_its_readers(spark):
+    root = new_work_path(spark, "lake-test")
+    summary = ingest.ingest_sales_lake(spark, small_landing(spark), root).summary
+    assert any(f"{root}/" in path for path in summary.inputFiles())
+    assert summary.first().checksum == lake.dataset_checksum(lake.read_lake(spark, root)).first().checksum
+
+
 def test_checksum_laws(spark):
     landing = small_landing(spark)
     lines = ingest.lake_lines(LoadPlan(landing))
