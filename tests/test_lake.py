@@ -3,6 +3,7 @@
 Store files and amounts here are made up for the tests.
 """
 
+import datetime as dt
 import glob
 import os
 
@@ -140,6 +141,23 @@ def test_load_leaves_the_fingerprint_to_its_readers(spark):
     assert summary.first().checksum == lake.dataset_checksum(lake.read_lake(spark, root)).first().checksum
 
 
+def test_changed_partitions_parses_the_files_once(spark, monkeypatch, tmp_path):
+    from tillhouse import jobs
+    from tillhouse.operators import normalize
+
+    line = "{},1,P1,1,5.00,SALE,2024-01-01 10:00:00"
+    csv = {f"SALES_S01_20240{m}01_T0001.csv": [STANDARD_HEADER, line.format(f"B{m}")] for m in (1, 2)}
+    landed = {"SALES_S01_20240201_T0001.csv": dt.datetime(2024, 8, 1, tzinfo=dt.timezone.utc)}
+    landing = make_landing(spark, csv=csv, landed=landed)
+    for name in ("files", "lines", "records"):
+        getattr(landing, name).write.parquet(f"{tmp_path}/drop_{name}.parquet")
+    keep, names = normalize.stored, []
+    monkeypatch.setattr(normalize, "stored", lambda df, name: names.append(name) or keep(df, name))
+    rows = jobs.changed_partitions(spark, str(tmp_path)).collect()
+    assert [(r.month, r.rows_before, r.rows_after, r.change) for r in rows] == [(2, 0, 1, "added")]
+    assert names.count("parsed-lines") == 1
+
+
 def test_checksum_laws(spark):
     landing = small_landing(spark)
     lines = ingest.lake_lines(LoadPlan(landing))
