@@ -1,8 +1,10 @@
 """Shapes of the physical plans that matter at scale."""
 
+from helpers import STANDARD_HEADER
 from tillhouse import jobs
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.normalize import LoadPlan
+from tillhouse.sources.folder import read_landing_folder
 from tillhouse.sources.landing import Landing
 
 
@@ -67,3 +69,16 @@ def test_load_without_broadcasts(spark, data_dir):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_store_files_are_opened_once(spark, tmp_path):
+    """The landing tables of a real folder, its listing included, don't scan the folder again."""
+    (tmp_path / "SALES_S01_20240101_T0001.csv").write_text(f"{STANDARD_HEADER}\n")
+    (tmp_path / "SALES_S01_20240102_T0001.csv").touch()
+    landing = read_landing_folder(spark, str(tmp_path))
+    for df in (landing.files, landing.lines, landing.records):
+        assert "binaryFile" not in planned(df)
+    assert {r.file_name: r.size_bytes > 0 for r in landing.files.collect()} == {
+        "SALES_S01_20240101_T0001.csv": True,
+        "SALES_S01_20240102_T0001.csv": False,
+    }
