@@ -1,9 +1,12 @@
 """Shapes of the physical plans that matter at scale."""
 
-from helpers import STANDARD_HEADER
+from helpers import STANDARD_HEADER, make_landing
 from tillhouse import jobs
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.normalize import LoadPlan
+from tillhouse.plans import ingest
+from tillhouse.plans.lake import read_lake
+from tillhouse.schema import PARTITION_COLUMNS
 from tillhouse.sources.folder import read_landing_folder
 from tillhouse.sources.landing import Landing
 
@@ -82,3 +85,19 @@ def test_store_files_are_opened_once(spark, tmp_path):
         "SALES_S01_20240101_T0001.csv": True,
         "SALES_S01_20240102_T0001.csv": False,
     }
+
+
+def test_partitions_changed_by_a_merge_are_sent_to_the_lake(spark, tmp_path):
+    """The planner knows that they are few however many lines were merged, so that no lake line is shuffled to find theirs."""
+    # The sales lines are made up for the test.
+    lines = [f"B{n},1,P{n * 7919 % 9973},1,{n % 89}.25,SALE,2024-01-02 10:{n % 60:02d}:00" for n in range(5000)]
+    root, name = str(tmp_path / "lake"), "spark.sql.autoBroadcastJoinThreshold"
+    ingest.ingest_sales_lake(spark, make_landing(spark, csv={"SALES_S01_20240101_T0001.csv": [STANDARD_HEADER, lines[0]]}), root)
+    merged = ingest.merge_new_drops(spark, make_landing(spark, csv={"SALES_S01_20240102_T0001.csv": [STANDARD_HEADER, *lines]}), root)
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "5000")
+        text = planned(read_lake(spark, root).join(merged.changed_partitions, PARTITION_COLUMNS, "left_semi"))
+    finally:
+        spark.conf.set(name, before)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
