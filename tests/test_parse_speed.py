@@ -2,7 +2,10 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from helpers import EPOCH_HEADER, SEMICOLON_HEADER, make_landing
+from tillhouse.functions.fields import split_fields, split_raw_by, unquote
 from tillhouse.plans.audit import line_type_counts
 from tillhouse.sources.store_files import csv_layouts, parse_csv_lines
 
@@ -31,3 +34,13 @@ def test_generated_parsers_can_be_compiled(spark, capsys):
         assert 0 < largest_method(line_type_counts(landing, rename_aliases=True), capsys) <= LARGEST_COMPILED_METHOD
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_only_quoted_lines_need_the_regular_expression(spark):
+    """A line without quotes is cut at its separators, with the same fields."""
+    texts = ["a,b,,c;d,", ",", "", "a;b,;;", 'a,"b,;c",d', None]
+    rows = spark.createDataFrame([(text, separator) for text in texts for separator in (",", ";")], "text string, separator string")
+    fields = split_fields(F.col("text"), F.col("separator"))
+    slow = F.transform(split_raw_by(F.col("text"), F.col("separator")), unquote)
+    assert rows.where(~fields.eqNullSafe(slow)).isEmpty()
+    assert "split(text" in rows.select(fields)._jdf.queryExecution().optimizedPlan().toString()
